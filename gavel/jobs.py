@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.plans import houses, lots
+from gavel.plans import artists, dealers, houses, lots, marts, museums, provenance, quality, splits
 from gavel.sources import load_tables
 
 
@@ -50,3 +50,173 @@ def quarterly_house_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_bid_counts(spark: SparkSession, root: str) -> DataFrame:
     return lots.backfill_bid_counts(load_tables(spark, root))
+
+
+def artist_sales_activity(spark: SparkSession, root: str) -> DataFrame:
+    return artists.artist_sales_activity(load_tables(spark, root))
+
+
+def artist_loan_counts(spark: SparkSession, root: str) -> DataFrame:
+    return artists.artist_loan_counts(load_tables(spark, root))
+
+
+def artist_dealer_strength(spark: SparkSession, root: str) -> DataFrame:
+    return artists.artist_dealer_strength(load_tables(spark, root))
+
+
+def artist_price_momentum(spark: SparkSession, root: str) -> DataFrame:
+    return artists.artist_price_momentum(load_tables(spark, root))
+
+
+def artist_price_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return artists.artist_price_volatility(load_tables(spark, root))
+
+
+def artist_work_profile(spark: SparkSession, root: str) -> DataFrame:
+    return artists.artist_work_profile(load_tables(spark, root))
+
+
+def artist_scores(spark: SparkSession, root: str) -> DataFrame:
+    return artists.artist_scores(load_tables(spark, root))
+
+
+def artist_scores_basic(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return artists.artist_scores_basic(t, provenance.provenance_scores_basic(t)).select(
+        "artist_id", "num_artworks", "reputation_score")
+
+
+def dealer_earnings_growth(spark: SparkSession, root: str) -> DataFrame:
+    return dealers.dealer_earnings_growth(load_tables(spark, root))
+
+
+def dealer_earnings_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return dealers.dealer_earnings_volatility(load_tables(spark, root))
+
+
+def gallery_scores(spark: SparkSession, root: str) -> DataFrame:
+    return dealers.gallery_scores(load_tables(spark, root))
+
+
+def gallery_scores_basic(spark: SparkSession, root: str) -> DataFrame:
+    return dealers.gallery_scores_basic(load_tables(spark, root))
+
+
+def top_city_flags(spark: SparkSession, root: str) -> DataFrame:
+    return dealers.top_city_flags(load_tables(spark, root))
+
+
+def museum_scores(spark: SparkSession, root: str) -> DataFrame:
+    return museums.museum_scores(load_tables(spark, root))
+
+
+def museum_loan_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return museums.museum_loan_volatility(load_tables(spark, root))
+
+
+def museum_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return museums.museum_leaderboard(load_tables(spark, root))
+
+
+def museum_scores_basic(spark: SparkSession, root: str) -> DataFrame:
+    return museums.museum_scores_basic(load_tables(spark, root))
+
+
+def ownership_chain_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return provenance.ownership_chain_gaps(load_tables(spark, root))
+
+
+def median_holding_years(spark: SparkSession, root: str) -> DataFrame:
+    return provenance.median_holding_years(load_tables(spark, root))
+
+
+def museum_owner_share(spark: SparkSession, root: str) -> DataFrame:
+    return provenance.museum_owner_share(load_tables(spark, root))
+
+
+def source_credibility(spark: SparkSession, root: str) -> DataFrame:
+    return provenance.source_credibility(load_tables(spark, root))
+
+
+def ownership_change_cv(spark: SparkSession, root: str) -> DataFrame:
+    return provenance.ownership_change_cv(load_tables(spark, root))
+
+
+def provenance_key_universe(spark: SparkSession, root: str) -> DataFrame:
+    return provenance.provenance_key_universe(load_tables(spark, root))
+
+
+def provenance_scores(spark: SparkSession, root: str) -> DataFrame:
+    return provenance.provenance_scores(load_tables(spark, root))
+
+
+def provenance_scores_basic(spark: SparkSession, root: str) -> DataFrame:
+    return provenance.provenance_scores_basic(load_tables(spark, root))
+
+
+def temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    return splits.temporal_split_of_targets(load_tables(spark, root))
+
+
+def artwork_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    return splits.artwork_holdout_split(load_tables(spark, root))
+
+
+def artist_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    return splits.artist_holdout_split(load_tables(spark, root))
+
+
+def kfold_assignment(spark: SparkSession, root: str) -> DataFrame:
+    return splits.kfold_assignment(load_tables(spark, root))
+
+
+def expanding_window_folds(spark: SparkSession, root: str) -> DataFrame:
+    return splits.expanding_window_folds(load_tables(spark, root))
+
+
+def price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return quality.price_quantiles(load_tables(spark, root))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return quality.approx_price_quantiles(load_tables(spark, root))
+
+
+def baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return quality.baseline_metrics(load_tables(spark, root))
+
+
+def interval_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return quality.interval_calibration(load_tables(spark, root))
+
+
+def residual_table(spark: SparkSession, root: str) -> DataFrame:
+    return quality.baseline_residual_table(load_tables(spark, root))
+
+
+def join_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.join_coverage(load_tables(spark, root))
+
+
+def insurance_normalization(spark: SparkSession, root: str) -> DataFrame:
+    return quality.insurance_normalization(load_tables(spark, root))
+
+
+def artwork_features(spark: SparkSession, root: str) -> DataFrame:
+    return marts.artwork_features(load_tables(spark, root))
+
+
+def standardized_signals(spark: SparkSession, root: str) -> DataFrame:
+    return marts.standardized_signals(load_tables(spark, root))
+
+
+def one_hot_levels(spark: SparkSession, root: str) -> DataFrame:
+    return marts.one_hot_levels(load_tables(spark, root))
+
+
+def linear_feature_mart(spark: SparkSession, root: str) -> DataFrame:
+    return marts.linear_feature_mart(load_tables(spark, root))
+
+
+def tree_feature_mart(spark: SparkSession, root: str) -> DataFrame:
+    return marts.tree_feature_mart(load_tables(spark, root))

@@ -70,6 +70,27 @@ def robust_minmax(df: DataFrame, c, population: DataFrame | None = None,
     return scale_to_unit(clip(x, lo, hi), lo, hi, degenerate="le")
 
 
+def robust_minmax_many(df: DataFrame, cols: list[str], lower: float = 0.01, upper: float = 0.99,
+                       exact: bool = True, accuracy: int = 10000) -> dict[str, Column]:
+    """Winsorised min-max scaling of several columns over the same rows.
+
+    All bounds come from one aggregate (one scalar subquery), so the rows are
+    scanned once for every column's quantiles.
+    """
+    ps = F.array(F.lit(lower), F.lit(upper))
+    aggs = []
+    for i, c in enumerate(cols):
+        x = col(c).cast("double")
+        aggs.append((F.percentile(x, ps) if exact else F.percentile_approx(x, ps, accuracy)).alias(f"q{i}"))
+    q = df.select(F.struct(*aggs).alias("q")).scalar()
+    out = {}
+    for i, c in enumerate(cols):
+        b = q.getField(f"q{i}")
+        lo, hi = b[0], b[1]
+        out[c] = scale_to_unit(clip(col(c).cast("double"), lo, hi), lo, hi, degenerate="le")
+    return out
+
+
 def stability_score(df: DataFrame, cv, fill_missing: bool = True) -> Column:
     """100 * (1 - robust_minmax(cv)): higher means steadier.
 

@@ -58,14 +58,22 @@ def lot_outcomes(t: Mapping[str, DataFrame]) -> DataFrame:
                                               "has_reserve", "sold", "premium")
 
 
-def price_targets(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Priced lots (final_price > 0) of artworks with a known artist; artist from artworks."""
+def priced_sales(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Priced lots (final_price > 0) of artworks with a known artist, with all lot columns.
+
+    The artist comes from the artwork. A lot with two bid records gives two rows.
+    """
     works = (t["artworks"].filter(F.col("artist_id").isNotNull())
              .select("artwork_id", F.col("artist_id").alias("work_artist_id")))
     lots = lot_table(t).filter(F.col("final_price") > 0)
-    return (lots.join(works, "artwork_id", "inner")
-            .select("bid_data_id", "auction_id", "artwork_id",
-                    F.col("work_artist_id").alias("artist_id"), "sale_date", "final_price"))
+    return (lots.join(works, "artwork_id", "inner").drop("artist_id")
+            .withColumnRenamed("work_artist_id", "artist_id"))
+
+
+def price_targets(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Sale price targets: one row per priced lot of an artwork with a known artist."""
+    return priced_sales(t).select("bid_data_id", "auction_id", "artwork_id", "artist_id",
+                                  "sale_date", "final_price")
 
 
 def first_sale_per_artwork(t: Mapping[str, DataFrame]) -> DataFrame:

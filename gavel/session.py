@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -36,20 +37,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
 
     On a cluster the setting must name shared storage. Only a local-mode session
-    without the setting gets a fresh folder of its own.
+    without one gets a fresh folder of its own.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if current is None:
-        current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if current is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         current = tempfile.mkdtemp(prefix="gavel-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
-    spark.sparkContext.setCheckpointDir(current)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
     return current
 
 
@@ -57,4 +57,4 @@ def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of a job's outputs, under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
     rid = run_id or uuid.uuid4().hex[:12]
-    return os.path.join(base, "runs", job, rid)
+    return os.path.join(base.rstrip("/"), "gavel-runs", job, rid)

@@ -13,8 +13,7 @@ def data_root(sf: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", shuffle_partitions=8)
-    if session.conf.get("spark.checkpoint.dir", None) is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="gavel-test-"))
+    session = build_session("local[*]", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="gavel-test-")})
     yield session
     session.stop()
