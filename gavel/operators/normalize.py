@@ -1,8 +1,10 @@
 """Whole-column normalisation.
 
-The bounds of a column are one small aggregate. They enter the row-level plan
-as a scalar subquery, which Spark runs once and broadcasts as a value: no
-cross join, no unpartitioned window and no collect in the caller.
+The bounds of a column are one small aggregate over the rows being scaled
+(one row of statistics), read once and applied to every row as literals. The
+rows themselves are usually entity-level aggregates; callers materialise them
+(``materialize``) so the bounds and the scaled output read the same stored
+rows instead of recomputing the plan.
 """
 
 from __future__ import annotations
@@ -11,99 +13,112 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import clip, col
+from gavel.session import checkpoint_dir
 
 
-def minmax_bounds(df: DataFrame, c) -> tuple[Column, Column]:
-    b = df.select(F.struct(F.min(col(c)).cast("double").alias("lo"),
-                           F.max(col(c)).cast("double").alias("hi")).alias("b")).scalar()
-    return b.getField("lo"), b.getField("hi")
+def materialize(df: DataFrame) -> DataFrame:
+    """Write the rows to the shared checkpoint folder and continue from the stored copy."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
-def scale_to_unit(x: Column, lo: Column, hi: Column, degenerate: str = "equal") -> Column:
-    """(x - lo) / (hi - lo); 0 in every row when a bound is missing or the range is empty."""
-    empty = (hi == lo) if degenerate == "equal" else (hi <= lo)
-    bad = lo.isNull() | hi.isNull() | F.isnan(lo) | F.isnan(hi) | empty
-    return F.when(bad, F.lit(0.0)).otherwise((x.cast("double") - lo) / (hi - lo))
+def _num(v):
+    return None if v is None or v != v else float(v)
 
 
-def minmax(df: DataFrame, c, population: DataFrame | None = None) -> Column:
-    """Plain min-max scaling over ``population`` (default: ``df``).
+def scale_to_unit(x: Column, lo, hi, degenerate: str = "equal") -> Column:
+    """(x - lo) / (hi - lo) with literal bounds; 0 in every row when the range is empty or unknown."""
+    lo, hi = _num(lo), _num(hi)
+    if lo is None or hi is None or (hi == lo if degenerate == "equal" else hi <= lo):
+        return F.lit(0.0)
+    return (x.cast("double") - F.lit(lo)) / F.lit(hi - lo)
 
-    Null stays null; a constant or all-null column gives 0 in every row.
-    """
-    lo, hi = minmax_bounds(population if population is not None else df, c)
-    return scale_to_unit(col(c), lo, hi, degenerate="equal")
 
+def minmax_many(df: DataFrame, cols: list) -> dict:
+    """Plain min-max scaling of several columns over the rows of ``df``.
 
-def quantile_bounds(df: DataFrame, c, lower: float = 0.01, upper: float = 0.99,
-                    exact: bool = True, accuracy: int = 10000) -> tuple[Column, Column]:
-    """Linearly interpolated lower and upper quantiles of a column, as scalar columns.
-
-    ``exact=False`` uses a mergeable sketch of bounded size for very large populations.
+    Null stays null; a constant or all-null column gives 0 in every row.
     """
-    x = col(c).cast("double")
-    ps = F.array(F.lit(lower), F.lit(upper))
-    agg = F.percentile(x, ps) if exact else F.percentile_approx(x, ps, accuracy)
-    q = df.select(agg.alias("q")).scalar()
-    return q[0], q[1]
-
-
-def winsorize(df: DataFrame, c, lower: float = 0.01, upper: float = 0.99,
-              population: DataFrame | None = None) -> Column:
-    """Clip a column to its interpolated quantiles; null stays null."""
-    lo, hi = quantile_bounds(population if population is not None else df, c, lower, upper)
-    return F.when(lo.isNull() | hi.isNull(), col(c).cast("double")).otherwise(
-        clip(col(c).cast("double"), lo, hi))
+    aggs = []
+    for i, c in enumerate(cols):
+        x = col(c).cast("double")
+        aggs += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+    return {c: scale_to_unit(col(c), row[f"lo{i}"], row[f"hi{i}"], "equal") for i, c in enumerate(cols)}
 
 
-def robust_minmax(df: DataFrame, c, population: DataFrame | None = None,
-                  lower: float = 0.01, upper: float = 0.99, exact: bool = True) -> Column:
-    """Winsorised min-max: clip to the 1% / 99% quantiles, then scale to [0, 1].
+def minmax(df: DataFrame, c) -> Column:
+    return minmax_many(df, [c])[c]
 
-    After clipping, the column's minimum and maximum are the two quantiles, so one
-    aggregate gives both. Null stays null; 0 in every row when the upper bound is
-    not above the lower one or the column has no value.
-    """
-    lo, hi = quantile_bounds(population if population is not None else df, c, lower, upper,
-                             exact=exact)
-    x = col(c).cast("double")
-    return scale_to_unit(clip(x, lo, hi), lo, hi, degenerate="le")
 
+def quantile_bounds_many(df: DataFrame, cols: list, lower: float = 0.01, upper: float = 0.99,
+                         exact: bool = True, accuracy: int = 10000) -> list[tuple]:
+    """Interpolated lower and upper quantiles of several columns, from one aggregate.
 
-def robust_minmax_many(df: DataFrame, cols: list[str], lower: float = 0.01, upper: float = 0.99,
-                       exact: bool = True, accuracy: int = 10000) -> dict[str, Column]:
-    """Winsorised min-max scaling of several columns over the same rows.
-
-    All bounds come from one aggregate (one scalar subquery), so the rows are
-    scanned once for every column's quantiles.
+    ``exact=False`` uses a mergeable sketch of bounded size for very large populations.
     """
     ps = F.array(F.lit(lower), F.lit(upper))
     aggs = []
     for i, c in enumerate(cols):
         x = col(c).cast("double")
         aggs.append((F.percentile(x, ps) if exact else F.percentile_approx(x, ps, accuracy)).alias(f"q{i}"))
-    q = df.select(F.struct(*aggs).alias("q")).scalar()
+    row = df.agg(*aggs).first()
+    return [tuple(row[f"q{i}"]) if row[f"q{i}"] is not None else (None, None) for i in range(len(cols))]
+
+
+def robust_minmax_many(df: DataFrame, cols: list, lower: float = 0.01, upper: float = 0.99,
+                       exact: bool = True) -> dict:
+    """Winsorised min-max of several columns: clip to the 1% / 99% quantiles, scale to [0, 1].
+
+    After clipping, a column's minimum and maximum are the two quantiles. Null
+    stays null; 0 in every row when the upper bound is not above the lower one
+    or the column has no value.
+    """
+    bounds = quantile_bounds_many(df, cols, lower, upper, exact)
     out = {}
-    for i, c in enumerate(cols):
-        b = q.getField(f"q{i}")
-        lo, hi = b[0], b[1]
-        out[c] = scale_to_unit(clip(col(c).cast("double"), lo, hi), lo, hi, degenerate="le")
+    for c, (lo, hi) in zip(cols, bounds):
+        lo, hi = _num(lo), _num(hi)
+        x = col(c).cast("double")
+        if lo is None or hi is None or hi <= lo:
+            out[c] = F.lit(0.0)
+        else:
+            out[c] = scale_to_unit(clip(x, F.lit(lo), F.lit(hi)), lo, hi, "le")
     return out
 
 
+def robust_minmax(df: DataFrame, c) -> Column:
+    return robust_minmax_many(df, [c])[c]
+
+
+def winsorize(df: DataFrame, c, lower: float = 0.01, upper: float = 0.99) -> Column:
+    """Clip a column to its interpolated quantiles; null stays null."""
+    (lo, hi), = quantile_bounds_many(df, [c], lower, upper)
+    x = col(c).cast("double")
+    if _num(lo) is None:
+        return x
+    return clip(x, F.lit(float(lo)), F.lit(float(hi)))
+
+
 def stability_score(df: DataFrame, cv, fill_missing: bool = True) -> Column:
-    """100 * (1 - robust_minmax(cv)): higher means steadier.
+    """100 * (1 - robust_minmax(cv)) over the rows of ``df``: higher means steadier.
 
     With ``fill_missing`` a null CV first takes the largest CV of the column, or
     1.0 when that is 0 or absent, so an all-null column scores 100 everywhere.
     Without it, null CVs stay null.
     """
     x = col(cv).cast("double")
-    if fill_missing:
-        top = df.select(F.max(x).alias("m")).scalar()
-        fill = F.when(top.isNull() | (top == 0), F.lit(1.0)).otherwise(top)
-        filled = F.coalesce(x, fill)
-        pop = df.select(filled.alias("_cv"))
-        lo, hi = quantile_bounds(pop, "_cv")
-        return F.lit(100.0) * (F.lit(1.0) - scale_to_unit(clip(filled, lo, hi), lo, hi, "le"))
-    return F.lit(100.0) * (F.lit(1.0) - robust_minmax(df, x))
+    if not fill_missing:
+        return F.lit(100.0) * (F.lit(1.0) - robust_minmax(df, x))
+    row = df.agg(F.max(x).alias("m"), F.percentile(x, F.array(F.lit(0.01), F.lit(0.99))).alias("q"),
+                 F.count(x).alias("n"), F.count("*").alias("rows")).first()
+    top = _num(row["m"])
+    fill = 1.0 if top is None or top == 0 else top
+    filled = F.coalesce(x, F.lit(fill))
+    if row["n"] == row["rows"]:
+        (lo, hi) = row["q"] if row["q"] is not None else (None, None)
+    else:
+        (lo, hi), = quantile_bounds_many(df.select(filled.alias("_cv")), ["_cv"])
+    lo, hi = _num(lo), _num(hi)
+    if lo is None or hi is None or hi <= lo:
+        return F.lit(100.0) * (F.lit(1.0) - F.lit(0.0))
+    return F.lit(100.0) * (F.lit(1.0) - scale_to_unit(clip(filled, F.lit(lo), F.lit(hi)), lo, hi, "le"))

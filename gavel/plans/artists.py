@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions import quarter_end, recency_decay, round_even, safe_log1p, text_date, truthy_flag, year_end, years_between
 from gavel.operators.aggregates import compound_growth, median
-from gavel.operators.normalize import minmax, robust_minmax, stability_score
+from gavel.operators.normalize import materialize, minmax_many, robust_minmax, robust_minmax_many, stability_score
 from gavel.plans.houses import trailing_cv
 from gavel.plans.lots import lot_table, one_per_id, with_outcomes
 
@@ -100,8 +100,9 @@ def artist_dealer_strength(t: Mapping[str, DataFrame], year: int = 2025) -> Data
         F.count("*").alias("dealers_n"),
         F.coalesce(median("level"), F.lit(0.0)).alias("earnings_level"),
         F.coalesce(median("cagr"), F.lit(0.0)).alias("earnings_cagr"))
-    strength = (F.lit(0.6) * robust_minmax(per, "earnings_level")
-                + F.lit(0.4) * robust_minmax(per, "earnings_cagr"))
+    per = materialize(per)
+    wn = robust_minmax_many(per, ["earnings_level", "earnings_cagr"])
+    strength = F.lit(0.6) * wn["earnings_level"] + F.lit(0.4) * wn["earnings_cagr"]
     return per.withColumn("dealer_strength", strength)
 
 
@@ -145,7 +146,7 @@ def artist_price_volatility(t: Mapping[str, DataFrame], year: int = 2025) -> Dat
     recent = (artist_lots(t).filter(F.col("sale_date") >= F.lit(dt.date(year - 3, 1, 1)))
               .select("artist_id").distinct())
     cv = trailing_cv(q, "artist_id", "quarter_end", "q_median", 12)
-    rows = recent.join(cv, "artist_id", "left").select("artist_id", F.col("cv").alias("cv_quarterly"))
+    rows = materialize(recent.join(cv, "artist_id", "left").select("artist_id", F.col("cv").alias("cv_quarterly")))
     return rows.withColumn("volatility_score", round_even(stability_score(rows, "cv_quarterly"), 2))
 
 
@@ -187,9 +188,11 @@ def artist_scores_basic(t: Mapping[str, DataFrame], provenance_scores: DataFrame
         F.coalesce("signed_ratio", F.lit(0.0)).alias("signed_ratio"),
         F.coalesce("avg_age", F.lit(0.0)).alias("avg_age"),
         F.coalesce("avg_insurance", F.lit(0.0)).alias("avg_insurance_value"))
-    raw = F.lit(100.0) * (F.lit(0.4) * minmax(j, "ins_log") + F.lit(0.25) * minmax(j, "avg_prov")
-                          + F.lit(0.2) * minmax(j, "num_artworks")
-                          + F.lit(0.1) * minmax(j, "signed_ratio") + F.lit(0.05) * minmax(j, "avg_age"))
+    j = materialize(j)
+    mm = minmax_many(j, ["ins_log", "avg_prov", "num_artworks", "signed_ratio", "avg_age"])
+    raw = F.lit(100.0) * (F.lit(0.4) * mm["ins_log"] + F.lit(0.25) * mm["avg_prov"]
+                          + F.lit(0.2) * mm["num_artworks"]
+                          + F.lit(0.1) * mm["signed_ratio"] + F.lit(0.05) * mm["avg_age"])
     return j.withColumn("reputation_score", round_even(raw, 0).cast("long"))
 
 
@@ -203,14 +206,16 @@ def artist_scores(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame:
     """
     since = dt.date(year - 3, 1, 1)
     loans = loan_counts(t, since)
+    loans = materialize(loans)
     loans = loans.withColumn("inst_n", robust_minmax(loans, "loans_3y"))
     act = sales_activity(t, since)
     q = artist_quarter_medians(t)
     mom = momentum(q, "artist_id", "quarter_end", "q_median", 8).select("artist_id", "momentum")
     act = act.join(mom, "artist_id", "left").withColumn("momentum", F.coalesce("momentum", F.lit(0.0)))
-    act = act.withColumns({
-        "sales_n": robust_minmax(act, "sales_3y"), "bids_n": robust_minmax(act, "bids_mean"),
-        "prem_n": robust_minmax(act, "median_premium"), "mom_n": robust_minmax(act, "momentum")})
+    act = materialize(act)
+    wn = robust_minmax_many(act, ["sales_3y", "bids_mean", "median_premium", "momentum"])
+    act = act.withColumns({"sales_n": wn["sales_3y"], "bids_n": wn["bids_mean"],
+                           "prem_n": wn["median_premium"], "mom_n": wn["momentum"]})
     dealer = artist_dealer_strength(t, year).select("artist_id", "dealer_strength")
     vol = artist_price_volatility(t, year)
     base = t["artists"].select("artist_id", "name", "nationality").dropDuplicates(["artist_id"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions import quarter_end, recency_decay, round_even, year_end, years_between
 from gavel.operators.aggregates import coef_variation, median
-from gavel.operators.normalize import minmax, robust_minmax, stability_score
+from gavel.operators.normalize import materialize, minmax_many, robust_minmax_many, stability_score
 from gavel.plans.lots import lot_table, with_outcomes
 
 MARKET_TIERS = [(66.6667, "Tier 1"), (33.3333, "Tier 2")]
@@ -71,11 +71,11 @@ def house_scores(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame:
     rounded half to even to 2 places. A null clearance counts 0 after scaling; a
     house without bid counts has no score and falls in the last tier.
     """
-    m = house_metrics(t, year)
-    clear_n = F.coalesce(robust_minmax(m, "clearance_rate"), F.lit(0.0))
-    raw = F.lit(100.0) * (F.lit(0.30) * clear_n + F.lit(0.25) * robust_minmax(m, "avg_bids")
-                          + F.lit(0.25) * robust_minmax(m, "median_premium")
-                          + F.lit(0.20) * robust_minmax(m, "depth_index"))
+    m = materialize(house_metrics(t, year))
+    wn = robust_minmax_many(m, ["clearance_rate", "avg_bids", "median_premium", "depth_index"])
+    clear_n = F.coalesce(wn["clearance_rate"], F.lit(0.0))
+    raw = F.lit(100.0) * (F.lit(0.30) * clear_n + F.lit(0.25) * wn["avg_bids"]
+                          + F.lit(0.25) * wn["median_premium"] + F.lit(0.20) * wn["depth_index"])
     scored = m.withColumn("_raw", raw)
     return scored.select(
         "auction_house_id", "lots_total", "lots_with_reserve", "lots_sold", "clearance_rate",
@@ -105,13 +105,12 @@ def trailing_cv(series: DataFrame, key: str, order: str, value: str, n: int) ->
 def house_volatility(t: Mapping[str, DataFrame]) -> DataFrame:
     """Price stability per house from the CV of its 12 latest quarterly median prices."""
     lots = house_lots(t)
-    cv = trailing_cv(quarterly_medians(lots, "auction_house_id"), "auction_house_id",
-                     "quarter_end", "q_median", 12)
-    score = round_even(stability_score(cv, "cv"), 2)
-    out = cv.select("auction_house_id", F.col("used").alias("quarters_used"),
-                    F.col("cv").alias("cv_last12"), score.alias("volatility_score"))
-    return out.withColumn("volatility_tier",
-                          tier("volatility_score", VOLATILITY_TIERS, "High Volatility"))
+    cv = materialize(trailing_cv(quarterly_medians(lots, "auction_house_id"), "auction_house_id",
+                                 "quarter_end", "q_median", 12))
+    raw = stability_score(cv, "cv")
+    return cv.select("auction_house_id", F.col("used").alias("quarters_used"),
+                     F.col("cv").alias("cv_last12"), round_even(raw, 2).alias("volatility_score"),
+                     tier(raw, VOLATILITY_TIERS, "High Volatility").alias("volatility_tier"))
 
 
 def house_confidence(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame:
@@ -177,7 +176,9 @@ def house_scores_basic(t: Mapping[str, DataFrame], year: int = 2025) -> DataFram
         F.coalesce(F.max("annual_auctions"), F.lit(0)).alias("annual_auctions"))
     h = h.withColumn("age_years", F.coalesce(
         F.greatest(F.lit(year) - F.col("earliest_year"), F.lit(0)), F.lit(0)).cast("long"))
-    score = F.lit(100.0) * (F.lit(0.7) * minmax(h, "annual_auctions") + F.lit(0.3) * minmax(h, "age_years"))
+    h = materialize(h)
+    mm = minmax_many(h, ["annual_auctions", "age_years"])
+    score = F.lit(100.0) * (F.lit(0.7) * mm["annual_auctions"] + F.lit(0.3) * mm["age_years"])
     h = h.withColumn("auction_house_score", score)
     basic_tiers = [(100.0 * 2 / 3, "Tier 1"), (100.0 / 3, "Tier 2")]
     return h.select("auction_house_id", "earliest_year", "age_years", "annual_auctions",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import quarter_end, recency_decay, round_even, year_end, years_between
-from gavel.operators.normalize import minmax, robust_minmax, stability_score
+from gavel.operators.normalize import materialize, minmax_many, robust_minmax_many, stability_score
 from gavel.plans.artists import loans_clean
 from gavel.plans.houses import leaderboard, trailing_cv
 
@@ -42,10 +42,11 @@ def museum_scores(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame:
         F.coalesce("_recent", F.lit(0)).cast("long").alias("loans_3y"),
         F.coalesce("_len", F.lit(0.0)).alias("avg_loan_length"),
         F.coalesce("_loans", F.lit(0)).alias("_loans"), "_last")
-    raw = F.lit(100.0) * (F.lit(0.4) * F.coalesce(robust_minmax(rows, "vis_log1p"), F.lit(0.0))
-                          + F.lit(0.2) * F.coalesce(robust_minmax(rows, "age"), F.lit(0.0))
-                          + F.lit(0.3) * robust_minmax(rows, "loans_3y")
-                          + F.lit(0.1) * robust_minmax(rows, "avg_loan_length"))
+    rows = materialize(rows)
+    wn = robust_minmax_many(rows, ["vis_log1p", "age", "loans_3y", "avg_loan_length"])
+    raw = F.lit(100.0) * (F.lit(0.4) * F.coalesce(wn["vis_log1p"], F.lit(0.0))
+                          + F.lit(0.2) * F.coalesce(wn["age"], F.lit(0.0))
+                          + F.lit(0.3) * wn["loans_3y"] + F.lit(0.1) * wn["avg_loan_length"])
     recency = recency_decay(years_between("_last", year_end(year)))
     conf = F.when(F.col("_loans") > 0, F.lit(0.5) * F.least(F.col("_loans") / F.lit(20.0), F.lit(1.0))
                   + F.lit(0.5) * recency).otherwise(F.lit(0.0))
@@ -58,7 +59,7 @@ def museum_loan_volatility(t: Mapping[str, DataFrame]) -> DataFrame:
     q = (museum_loans(t).groupBy(F.col("loaner_id").alias("museum_id"),
                                  quarter_end("loan_day").alias("quarter_end"))
          .agg(F.count("*").cast("double").alias("n")))
-    cv = trailing_cv(q, "museum_id", "quarter_end", "n", 12)
+    cv = materialize(trailing_cv(q, "museum_id", "quarter_end", "n", 12))
     scored = cv.withColumn("volatility_score", round_even(stability_score(cv, "cv"), 2))
     return t["museums"].select("museum_id").join(scored, "museum_id", "left").select(
         "museum_id", F.col("cv").alias("cv_loans_12q"), "volatility_score")
@@ -79,7 +80,9 @@ def museum_scores_basic(t: Mapping[str, DataFrame]) -> DataFrame:
         F.max(F.when(F.col("age") > 0, F.col("age")).otherwise(F.lit(0))).alias("_age"),
         F.max(F.when(v > 0, v).otherwise(F.lit(0))).alias("_vis"))
     m = m.withColumn("_vlog", F.log10(F.greatest(F.col("_vis"), F.lit(1)).cast("double")))
-    raw = F.lit(100.0) * (F.lit(0.3) * minmax(m, "_age") + F.lit(0.7) * minmax(m, "_vlog"))
+    m = materialize(m)
+    mm = minmax_many(m, ["_age", "_vlog"])
+    raw = F.lit(100.0) * (F.lit(0.3) * mm["_age"] + F.lit(0.7) * mm["_vlog"])
     return m.select("museum_id", F.col("_age").cast("long").alias("age"),
                     F.col("_vis").cast("long").alias("annual_visitors"),
                     F.col("_vlog").cast("long").alias("visitors_log"),

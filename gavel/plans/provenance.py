@@ -16,7 +16,7 @@ from gavel.functions import (INSTITUTION_WORDS, METHOD_WORDS, contains_any, is_m
                              months_between_days, recency_decay, round_even, source_weight,
                              text_date, year_end, years_between)
 from gavel.operators.aggregates import coef_variation, median
-from gavel.operators.normalize import minmax, robust_minmax, stability_score
+from gavel.operators.normalize import materialize, minmax_many, robust_minmax_many, stability_score
 from gavel.plans.lots import one_per_id
 
 
@@ -103,10 +103,12 @@ def provenance_scores(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame
     dated = spells(t).groupBy("artwork_id").agg(
         F.count_if(F.col("start").isNotNull() & F.col("end").isNotNull()).alias("dated_ownership_links"))
     own = own.join(dated, "artwork_id", "left")
+    own = materialize(own)
+    wn = robust_minmax_many(own, ["mean_gap_months", "median_holding_years", "owners_count"])
     own = own.withColumns({
-        "cont_n": F.lit(1.0) - robust_minmax(own, "mean_gap_months"),
-        "hold_n": robust_minmax(own, "median_holding_years"),
-        "depth_n": robust_minmax(own, "owners_count"),
+        "cont_n": F.lit(1.0) - wn["mean_gap_months"],
+        "hold_n": wn["median_holding_years"],
+        "depth_n": wn["owners_count"],
         "_vol": stability_score(own, "cv_own"),
     })
     cred = source_credibility(t, year)
@@ -140,8 +142,10 @@ def provenance_scores_basic(t: Mapping[str, DataFrame], year: int = 2024) -> Dat
         F.max(contains_any("acquisition_method", METHOD_WORDS).cast("long")).alias("method_bonus_flag"))
     agg = agg.withColumn("age_years", F.coalesce(
         F.greatest(F.lit(year) - F.col("earliest_year"), F.lit(0)), F.lit(0)).cast("long"))
-    raw = F.lit(100.0) * F.least(F.lit(1.0), F.lit(0.6) * minmax(agg, "records_count")
-                                 + F.lit(0.4) * minmax(agg, "age_years")
+    agg = materialize(agg)
+    mm = minmax_many(agg, ["records_count", "age_years"])
+    raw = F.lit(100.0) * F.least(F.lit(1.0), F.lit(0.6) * mm["records_count"]
+                                 + F.lit(0.4) * mm["age_years"]
                                  + F.lit(0.05) * F.col("institutional_flag")
                                  + F.lit(0.05) * F.col("method_bonus_flag"))
     return agg.select("artwork_id", "records_count", "earliest_year", "age_years", "institutional_flag",
