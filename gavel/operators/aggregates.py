@@ -18,11 +18,6 @@ def coef_variation(c) -> Column:
     return F.when(F.count(x) >= 2, F.try_divide(F.stddev_samp(x), F.abs(F.avg(x))))
 
 
-def median(c) -> Column:
-    """Exact, linearly interpolated median; nulls skipped."""
-    return F.percentile(col(c).cast("double"), F.lit(0.5))
-
-
 def compound_growth(df: DataFrame, key: str, year: str, value: str,
                     first_year: int, last_year: int) -> DataFrame:
     """Compound annual growth per key over yearly totals of ``first_year``..``last_year``.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import clip, col
+from gavel.operators.quantiles import HOT_ROWS, column_quantiles
 from gavel.session import checkpoint_dir
 
 
@@ -52,29 +53,30 @@ def minmax(df: DataFrame, c) -> Column:
 
 
 def quantile_bounds_many(df: DataFrame, cols: list, lower: float = 0.01, upper: float = 0.99,
-                         exact: bool = True, accuracy: int = 10000) -> list[tuple]:
-    """Interpolated lower and upper quantiles of several columns, from one aggregate.
+                         hot_rows: int = HOT_ROWS) -> list[tuple]:
+    """Exact interpolated lower and upper quantiles of several columns.
 
-    ``exact=False`` uses a mergeable sketch of bounded size for very large populations.
+    When the rows are few enough for one task (``hot_rows``) all columns share
+    one aggregate; otherwise each column's quantiles come from a distributed sort.
     """
-    ps = F.array(F.lit(lower), F.lit(upper))
-    aggs = []
-    for i, c in enumerate(cols):
-        x = col(c).cast("double")
-        aggs.append((F.percentile(x, ps) if exact else F.percentile_approx(x, ps, accuracy)).alias(f"q{i}"))
-    row = df.agg(*aggs).first()
-    return [tuple(row[f"q{i}"]) if row[f"q{i}"] is not None else (None, None) for i in range(len(cols))]
+    n = df.count()
+    if n <= hot_rows:
+        ps = F.array(F.lit(lower), F.lit(upper))
+        aggs = [F.percentile(F.nanvl(col(c).cast("double"), F.lit(None).cast("double")), ps).alias(f"q{i}")
+                for i, c in enumerate(cols)]
+        row = df.agg(*aggs).first()
+        return [tuple(row[f"q{i}"]) if row[f"q{i}"] is not None else (None, None) for i in range(len(cols))]
+    return [tuple(column_quantiles(df, col(c), [lower, upper], hot_rows)) for c in cols]
 
 
-def robust_minmax_many(df: DataFrame, cols: list, lower: float = 0.01, upper: float = 0.99,
-                       exact: bool = True) -> dict:
+def robust_minmax_many(df: DataFrame, cols: list, lower: float = 0.01, upper: float = 0.99) -> dict:
     """Winsorised min-max of several columns: clip to the 1% / 99% quantiles, scale to [0, 1].
 
     After clipping, a column's minimum and maximum are the two quantiles. Null
     stays null; 0 in every row when the upper bound is not above the lower one
     or the column has no value.
     """
-    bounds = quantile_bounds_many(df, cols, lower, upper, exact)
+    bounds = quantile_bounds_many(df, cols, lower, upper)
     out = {}
     for c, (lo, hi) in zip(cols, bounds):
         lo, hi = _num(lo), _num(hi)
@@ -107,18 +109,11 @@ def stability_score(df: DataFrame, cv, fill_missing: bool = True) -> Column:
     Without it, null CVs stay null.
     """
     x = col(cv).cast("double")
-    if not fill_missing:
-        return F.lit(100.0) * (F.lit(1.0) - robust_minmax(df, x))
-    row = df.agg(F.max(x).alias("m"), F.percentile(x, F.array(F.lit(0.01), F.lit(0.99))).alias("q"),
-                 F.count(x).alias("n"), F.count("*").alias("rows")).first()
-    top = _num(row["m"])
-    fill = 1.0 if top is None or top == 0 else top
-    filled = F.coalesce(x, F.lit(fill))
-    if row["n"] == row["rows"]:
-        (lo, hi) = row["q"] if row["q"] is not None else (None, None)
-    else:
-        (lo, hi), = quantile_bounds_many(df.select(filled.alias("_cv")), ["_cv"])
+    if fill_missing:
+        top = _num(df.agg(F.max(x).alias("m")).first()["m"])
+        x = F.coalesce(x, F.lit(1.0 if top is None or top == 0 else top))
+    (lo, hi), = quantile_bounds_many(df.select(x.alias("_cv")), ["_cv"])
     lo, hi = _num(lo), _num(hi)
     if lo is None or hi is None or hi <= lo:
-        return F.lit(100.0) * (F.lit(1.0) - F.lit(0.0))
-    return F.lit(100.0) * (F.lit(1.0) - scale_to_unit(clip(filled, F.lit(lo), F.lit(hi)), lo, hi, "le"))
+        return F.when(x.isNotNull(), F.lit(100.0))
+    return F.lit(100.0) * (F.lit(1.0) - scale_to_unit(clip(x, F.lit(lo), F.lit(hi)), lo, hi, "le"))

@@ -1,4 +1,4 @@
-"""Global positions and exact quantiles without a single-partition window.
+"""Global positions and chain successors without a single-partition window.
 
 A global ``row_number`` would move every row into one task. Instead the rows
 are range-partitioned on the ordering (Spark samples the bounds), sorted within
@@ -9,8 +9,6 @@ its partition offset plus its index within the partition.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,21 +52,21 @@ def hash_positions(df: DataFrame, key: str, seed: int, name: str = "position") -
     return global_positions(keyed, ["_h", key], name).drop("_h")
 
 
-def exact_quantiles(df: DataFrame, c: str, ps: list[float]) -> list[tuple[float, float | None]]:
-    """Linearly interpolated quantiles (position p * (n - 1)) of the non-null values of ``c``.
+def next_in_chain(df: DataFrame, keys: list[str], order: list, value: str, name: str) -> DataFrame:
+    """Adds ``name``: ``value`` of the next row of the same group in ``order`` (null for the last).
 
-    Sorts the values across the cluster and reads only the rows at the needed
-    positions, so no task holds more than its own range of values.
+    The same result as ``lead`` over a window partitioned by ``keys``, but the
+    rows are ranked by a distributed sort and each row meets its successor in an
+    equi-join on the position, which is unique. A group holding a large share of
+    the rows is spread over many tasks instead of one. ``order`` must end with a
+    unique column.
     """
-    vals = df.select(F.col(c).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    n = vals.count()
-    if n == 0:
-        return [(p, None) for p in ps]
-    need = {}
-    for p in ps:
-        h = p * (n - 1)
-        need[p] = (int(math.floor(h)), int(math.ceil(h)), h - math.floor(h))
-    wanted = sorted({i for lo, hi, _ in need.values() for i in (lo, hi)})
-    ranked = global_positions(vals.withColumn("_tie", F.monotonically_increasing_id()), ["v", "_tie"])
-    picked = {r["position"]: r["v"] for r in ranked.filter(F.col("position").isin(wanted)).collect()}
-    return [(p, picked[lo] + frac * (picked[hi] - picked[lo])) for p, (lo, hi, frac) in need.items()]
+    ranked = global_positions(df, [*keys, *order], "_pos")
+    succ = ranked.select((F.col("_pos") - 1).alias("_pos"), F.col(value).alias("_succ"),
+                         *[F.col(k).alias(f"_succ_{k}") for k in keys])
+    same = F.lit(True)
+    for k in keys:
+        same = same & (F.col(k) == F.col(f"_succ_{k}"))
+    out = ranked.join(succ, "_pos", "left")
+    return out.withColumn(name, F.when(same, F.col("_succ"))).drop(
+        "_pos", "_succ", *[f"_succ_{k}" for k in keys])

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions import quarter_end, recency_decay, round_even, safe_log1p, text_date, truthy_flag, year_end, years_between
-from gavel.operators.aggregates import compound_growth, median
+from gavel.operators.aggregates import compound_growth
+from gavel.operators.quantiles import grouped_median, grouped_quantiles
 from gavel.operators.normalize import materialize, minmax_many, robust_minmax, robust_minmax_many, stability_score
 from gavel.plans.houses import trailing_cv
 from gavel.plans.lots import lot_table, one_per_id, with_outcomes
@@ -40,12 +41,12 @@ def artist_ids(t: Mapping[str, DataFrame]) -> DataFrame:
 def sales_activity(t: Mapping[str, DataFrame], since: dt.date) -> DataFrame:
     """Per artist with lots dated from ``since``: lots, mean bids, median premium, last sale."""
     lots = with_outcomes(artist_lots(t).filter(F.col("sale_date") >= F.lit(since)))
-    return lots.groupBy("artist_id").agg(
+    agg = lots.groupBy("artist_id").agg(
         F.count("*").alias("sales_3y"),
         F.avg("number_of_bids").alias("_bids"),
-        median("premium").alias("_prem"),
         F.max("sale_date").alias("last_sale_date"),
-    ).select("artist_id", "sales_3y", F.coalesce("_bids", F.lit(0.0)).alias("bids_mean"),
+    ).join(grouped_median(lots, ["artist_id"], "premium", "_prem"), "artist_id", "left")
+    return agg.select("artist_id", "sales_3y", F.coalesce("_bids", F.lit(0.0)).alias("bids_mean"),
              F.coalesce("_prem", F.lit(0.0)).alias("median_premium"), "last_sale_date")
 
 
@@ -96,10 +97,12 @@ def artist_dealer_links(t: Mapping[str, DataFrame]) -> DataFrame:
 def artist_dealer_strength(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame:
     """Median dealer level and CAGR per artist, scaled into a 0-1 dealer strength."""
     links = artist_dealer_links(t).join(dealer_features(t, year), "dealer_id", "inner")
-    per = links.groupBy("artist_id").agg(
-        F.count("*").alias("dealers_n"),
-        F.coalesce(median("level"), F.lit(0.0)).alias("earnings_level"),
-        F.coalesce(median("cagr"), F.lit(0.0)).alias("earnings_cagr"))
+    meds = (grouped_median(links, ["artist_id"], "level", "_level")
+            .join(grouped_median(links, ["artist_id"], "cagr", "_cagr"), "artist_id", "full_outer"))
+    per = links.groupBy("artist_id").agg(F.count("*").alias("dealers_n")).join(meds, "artist_id", "left")
+    per = per.select("artist_id", "dealers_n",
+                     F.coalesce("_level", F.lit(0.0)).alias("earnings_level"),
+                     F.coalesce("_cagr", F.lit(0.0)).alias("earnings_cagr"))
     per = materialize(per)
     wn = robust_minmax_many(per, ["earnings_level", "earnings_cagr"])
     strength = F.lit(0.6) * wn["earnings_level"] + F.lit(0.4) * wn["earnings_cagr"]
@@ -108,10 +111,12 @@ def artist_dealer_strength(t: Mapping[str, DataFrame], year: int = 2025) -> Data
 
 def artist_quarter_medians(t: Mapping[str, DataFrame]) -> DataFrame:
     """Per artist and observed quarter: median of final prices above 0 (null if none)."""
-    lots = artist_lots(t)
+    lots = artist_lots(t).withColumn("quarter_end", quarter_end("sale_date"))
+    keys = ["artist_id", "quarter_end"]
+    series = lots.groupBy(*keys).agg(F.count("*").alias("_lots"))
     price = F.when(F.col("final_price") > 0, F.col("final_price"))
-    return (lots.groupBy("artist_id", quarter_end("sale_date").alias("quarter_end"))
-            .agg(median(price).alias("q_median")))
+    med = grouped_median(lots, keys, price, "q_median")
+    return series.join(med, keys, "left").drop("_lots")
 
 
 def momentum(series: DataFrame, key: str, order: str, value: str, n: int = 8) -> DataFrame:

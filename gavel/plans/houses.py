@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions import quarter_end, recency_decay, round_even, year_end, years_between
-from gavel.operators.aggregates import coef_variation, median
+from gavel.operators.aggregates import coef_variation
+from gavel.operators.quantiles import grouped_median
 from gavel.operators.normalize import materialize, minmax_many, robust_minmax_many, stability_score
 from gavel.plans.lots import lot_table, with_outcomes
 
@@ -50,10 +51,11 @@ def house_metrics(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame:
         F.count_if(F.col("has_reserve")).alias("lots_with_reserve"),
         F.count_if(F.col("sold")).alias("lots_sold"),
         F.avg("number_of_bids").alias("avg_bids"),
-        median("premium").alias("_median_premium"),
         F.sum(recent_price).alias("_recent_total"),
         F.max("sale_date").alias("last_sale_date"),
     )
+    prem = grouped_median(lots, ["auction_house_id"], "premium", "_median_premium")
+    agg = agg.join(prem, "auction_house_id", "left")
     return agg.select(
         "auction_house_id", "lots_total", "lots_with_reserve", "lots_sold",
         F.try_divide(F.col("lots_sold").cast("double"), F.col("lots_with_reserve")).alias("clearance_rate"),
@@ -87,8 +89,10 @@ def house_scores(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame:
 
 def quarterly_medians(lots: DataFrame, key: str, value: str = "final_price") -> DataFrame:
     """Median of ``value`` per key and observed calendar quarter of the sale."""
-    return (lots.groupBy(key, quarter_end("sale_date").alias("quarter_end"))
-            .agg(median(value).alias("q_median")))
+    keyed = lots.withColumn("quarter_end", quarter_end("sale_date"))
+    series = keyed.groupBy(key, "quarter_end").agg(F.count("*").alias("lots"))
+    med = grouped_median(keyed, [key, "quarter_end"], value, "q_median")
+    return series.join(med, [key, "quarter_end"], "left").drop("lots")
 
 
 def trailing_cv(series: DataFrame, key: str, order: str, value: str, n: int) -> DataFrame:

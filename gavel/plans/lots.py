@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import quarter_end, text_date
-from gavel.operators.aggregates import median
+from gavel.operators.quantiles import grouped_median
 
 
 def one_per_id(df: DataFrame, key: str) -> DataFrame:
@@ -91,9 +91,12 @@ def first_sale_per_artwork(t: Mapping[str, DataFrame]) -> DataFrame:
 def quarterly_house_prices(t: Mapping[str, DataFrame]) -> DataFrame:
     """Per house and observed sale quarter: lots, median and total hammer price."""
     lots = lot_table(t).filter(F.col("auction_house_id").isNotNull() & F.col("sale_date").isNotNull())
-    return (lots.groupBy("auction_house_id", quarter_end("sale_date").alias("quarter_end"))
-            .agg(F.count("*").alias("lots"), median("final_price").alias("median_price"),
-                 F.coalesce(F.sum("final_price"), F.lit(0.0)).alias("total_price")))
+    keyed = lots.withColumn("quarter_end", quarter_end("sale_date"))
+    keys = ["auction_house_id", "quarter_end"]
+    agg = keyed.groupBy(*keys).agg(F.count("*").alias("lots"),
+                                   F.coalesce(F.sum("final_price"), F.lit(0.0)).alias("total_price"))
+    med = grouped_median(keyed, keys, "final_price", "median_price")
+    return agg.join(med, keys, "left").select(*keys, "lots", "median_price", "total_price")
 
 
 def backfill_bid_counts(t: Mapping[str, DataFrame], bidders: DataFrame | None = None) -> DataFrame:

@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import (INSTITUTION_WORDS, METHOD_WORDS, contains_any, is_museum_id,
                              months_between_days, recency_decay, round_even, source_weight,
                              text_date, year_end, years_between)
-from gavel.operators.aggregates import coef_variation, median
+from gavel.operators.aggregates import coef_variation
+from gavel.operators.quantiles import grouped_median
+from gavel.operators.ranking import next_in_chain
 from gavel.operators.normalize import materialize, minmax_many, robust_minmax_many, stability_score
 from gavel.plans.lots import one_per_id
 
@@ -28,10 +30,9 @@ def spells(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def ownership_chain_gaps(t: Mapping[str, DataFrame]) -> DataFrame:
     """Mean months from each spell's end to the next spell's start; overlaps count 0."""
-    s = spells(t)
-    w = Window.partitionBy("artwork_id").orderBy(F.col("start").asc_nulls_last(),
-                                                 F.col("end").asc_nulls_last(), "ownership_id")
-    s = s.withColumn("_next", F.lead("start").over(w))
+    s = spells(t).filter(F.col("artwork_id").isNotNull())
+    order = [F.col("start").asc_nulls_last(), F.col("end").asc_nulls_last(), F.col("ownership_id").asc()]
+    s = next_in_chain(s, ["artwork_id"], order, "start", "_next")
     gap = F.when(F.col("end").isNotNull() & F.col("_next").isNotNull(),
                  F.greatest(months_between_days("end", "_next"), F.lit(0.0)))
     return s.groupBy("artwork_id").agg(
@@ -41,10 +42,11 @@ def ownership_chain_gaps(t: Mapping[str, DataFrame]) -> DataFrame:
 def median_holding_years(t: Mapping[str, DataFrame]) -> DataFrame:
     s = spells(t)
     ok = F.col("start").isNotNull() & F.col("end").isNotNull() & (F.col("end") >= F.col("start"))
-    length = F.when(ok, years_between("start", "end"))
-    return s.groupBy("artwork_id").agg(
-        F.count(length).alias("dated_spells"),
-        F.coalesce(median(length), F.lit(0.0)).alias("median_holding_years"))
+    s = s.withColumn("_len", F.when(ok, years_between("start", "end")))
+    counts = s.groupBy("artwork_id").agg(F.count("_len").alias("dated_spells"))
+    med = grouped_median(s, ["artwork_id"], "_len", "_med")
+    return counts.join(med, "artwork_id", "left").select(
+        "artwork_id", "dated_spells", F.coalesce("_med", F.lit(0.0)).alias("median_holding_years"))
 
 
 def museum_owner_share(t: Mapping[str, DataFrame]) -> DataFrame:

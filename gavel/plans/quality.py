@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gavel.operators.aggregates import median
 from gavel.operators.normalize import minmax, robust_minmax
-from gavel.operators.ranking import exact_quantiles
+from gavel.operators.quantiles import column_quantiles
 from gavel.plans.lots import lot_table, priced_sales
 from gavel.plans.splits import temporal_split
 
@@ -18,10 +17,10 @@ from gavel.plans.splits import temporal_split
 def price_quantiles(t: Mapping[str, DataFrame], ps=(0.01, 0.25, 0.5, 0.75, 0.99)) -> DataFrame:
     """Exact interpolated quantiles of all hammer prices, from a distributed sort."""
     lots = lot_table(t).select("final_price")
-    rows = exact_quantiles(lots, "final_price", list(ps))
+    values = column_quantiles(lots, "final_price", list(ps))
     spark = lots.sparkSession
     schema = T.StructType([T.StructField("p", T.DoubleType()), T.StructField("value", T.DoubleType())])
-    return spark.createDataFrame([(float(p), v) for p, v in rows], schema)
+    return spark.createDataFrame([(float(p), v) for p, v in zip(ps, values)], schema)
 
 
 def approx_price_quantiles(t: Mapping[str, DataFrame], ps=(0.5, 0.9), accuracy: int = 10000) -> DataFrame:
@@ -73,10 +72,10 @@ def baseline_metrics(t: Mapping[str, DataFrame], end_year: int = 2019) -> DataFr
 def interval_calibration(t: Mapping[str, DataFrame], alpha: float = 0.2, end_year: int = 2019) -> DataFrame:
     """Half-width q of a 1 - alpha log-price interval: the 1 - alpha quantile of |residual|."""
     p = house_mean_predictions(t, end_year)
-    r = F.abs(F.col("y") - F.col("pred"))
-    q = F.percentile(r, F.lit(1.0 - alpha))
-    return p.agg(F.count("*").alias("n_test"), q.alias("q"), F.avg(r).alias("mean_abs")).withColumn(
-        "factor", F.exp("q"))
+    p = p.withColumn("_r", F.abs(F.col("y") - F.col("pred")))
+    q, = column_quantiles(p, "_r", [1.0 - alpha])
+    return p.agg(F.count("*").alias("n_test"), F.avg("_r").alias("mean_abs")).select(
+        "n_test", F.lit(q).cast("double").alias("q"), "mean_abs", F.exp(F.lit(q).cast("double")).alias("factor"))
 
 
 def residual_table(preds: DataFrame, y: str = "y", pred: str = "pred") -> DataFrame:
