@@ -6,9 +6,15 @@ Every function takes ``(spark, root)``, where ``root`` holds one
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.plans import artists, dealers, houses, lots, marts, museums, provenance, quality, splits
+from gavel.models.evaluate import report_frame
+from gavel.plans import (artists, dealers, houses, ingest, lots, marts, museums, pricing, provenance, quality,
+                         refresh, splits, textmart, valuations)
+from gavel.session import run_dir
 from gavel.sources import load_tables
 
 
@@ -220,3 +226,135 @@ def linear_feature_mart(spark: SparkSession, root: str) -> DataFrame:
 
 def tree_feature_mart(spark: SparkSession, root: str) -> DataFrame:
     return marts.tree_feature_mart(load_tables(spark, root))
+
+
+def _out(spark: SparkSession, job: str) -> str:
+    return run_dir(spark, job)
+
+
+def elastic_net_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Test-sale predictions of the tuned elastic net; model and reports go to the run folder."""
+    return pricing.run_elastic_net(load_tables(spark, root), _out(spark, "elastic_net_price_model")).predictions
+
+
+def coefficient_table(spark: SparkSession, root: str) -> DataFrame:
+    run = pricing.run_elastic_net(load_tables(spark, root), _out(spark, "coefficient_table"))
+    return pricing.coefficient_frame(spark, run.fit)
+
+
+def grid_search_cv(spark: SparkSession, root: str) -> DataFrame:
+    run = pricing.run_elastic_net(load_tables(spark, root), _out(spark, "grid_search_cv"))
+    return report_frame(spark, run.search.table_rows()).orderBy("candidate")
+
+
+def shuffle_guard(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.shuffle_guard(load_tables(spark, root), _out(spark, "shuffle_guard"))
+
+
+def decision_tree_price_model(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.run_tree_model(load_tables(spark, root), _out(spark, "decision_tree_price_model"),
+                                  "tree").predictions
+
+
+def random_forest_price_model(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.run_tree_model(load_tables(spark, root), _out(spark, "random_forest_price_model"),
+                                  "forest").predictions
+
+
+def tfidf_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    return textmart.tfidf_descriptions(load_tables(spark, root))
+
+
+def pca_text_components(spark: SparkSession, root: str) -> DataFrame:
+    return textmart.pca_text_components(load_tables(spark, root))
+
+
+def text_feature_mart(spark: SparkSession, root: str) -> DataFrame:
+    return textmart.text_feature_mart(load_tables(spark, root))
+
+
+def neural_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per-sale predictions of the early-stopped network; history and weights go to the run folder."""
+    return textmart.run_network(load_tables(spark, root), _out(spark, "neural_price_model")).predictions
+
+
+def stack_table(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    base = valuations.base_predictions(t, _out(spark, "stack_table"))
+    return valuations.stack_table(t, base)
+
+
+def stacked_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Per stacked artwork: stage, first log price and the stack's prediction."""
+    t = load_tables(spark, root)
+    base = valuations.base_predictions(t, _out(spark, "stacked_price_model"))
+    run = valuations.fit_stack(valuations.stack_table(t, base))
+    return run.scored.select("artwork_id", "stage", "y", "y_pred_log")
+
+
+def publish_valuations(spark: SparkSession, root: str) -> DataFrame:
+    return valuations.publish_valuations(load_tables(spark, root), _out(spark, "publish_valuations"))
+
+
+def valuation_run(spark: SparkSession, root: str) -> DataFrame:
+    return valuations.valuation_run(load_tables(spark, root), _out(spark, "valuation_run"))
+
+
+def upsert_valuations(spark: SparkSession, root: str) -> DataFrame:
+    """Publish valuations from sales up to 2019, then upsert those from all sales: the new snapshot."""
+    t = load_tables(spark, root)
+    store = os.path.join(_out(spark, "upsert_valuations"), "snapshots")
+    first = dt.datetime(2020, 1, 1)
+    later = dt.datetime(2026, 1, 1)
+    valuations.upsert_valuations(spark, store, valuations.sale_valuations(t, 2019, first))
+    return valuations.upsert_valuations(spark, store, valuations.sale_valuations(t, 2025, later))
+
+
+def lookup_valuations(spark: SparkSession, root: str) -> DataFrame:
+    """Look up every artwork id named by artworks or auctions, known or not, in a fresh snapshot."""
+    t = load_tables(spark, root)
+    store = os.path.join(_out(spark, "lookup_valuations"), "snapshots")
+    snap = valuations.upsert_valuations(spark, store, valuations.sale_valuations(t, 2025, dt.datetime(2026, 1, 1)))
+    ids = t["artworks"].select("artwork_id").unionByName(t["auctions"].select("artwork_id"))
+    return valuations.lookup_valuations(snap, ids)
+
+
+def list_valuations(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    store = os.path.join(_out(spark, "list_valuations"), "snapshots")
+    snap = valuations.upsert_valuations(spark, store, valuations.sale_valuations(t, 2025, dt.datetime(2026, 1, 1)))
+    return valuations.list_valuations(snap, 100)
+
+
+def ingest_lots(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_lots(spark, os.path.join(root, "auctions.parquet"), os.path.join(root, "bid_data.parquet"),
+                              _out(spark, "ingest_lots"))
+
+
+def entity_score_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.refresh_scores(load_tables(spark, root), _out(spark, "entity_score_refresh"), 2025,
+                                  dt.datetime(2026, 1, 1))
+
+
+def model_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per price model: rows, chosen parameters, CV and test metrics, and the guard R squared."""
+    t = load_tables(spark, root)
+    out = _out(spark, "model_report")
+    lin = pricing.run_elastic_net(t, os.path.join(out, "linear"))
+    guard = pricing.shuffle_guard(t, os.path.join(out, "guard")).first()
+    tree = pricing.run_tree_model(t, os.path.join(out, "tree"), "tree")
+    net = textmart.run_network(t, os.path.join(out, "network"))
+    rows = [dict(lin.report, guard_r2_log=guard["guard_r2_log"]), tree.report,
+            {"model": net.report["model"], "n_train": net.report["n_train"],
+             "n_test": net.report["n_validation"], "best_params": {"best_epoch": net.report["best_epoch"]},
+             "test_mae_log": net.report["val_mae_log"], "test_r2_log": net.report["val_r2_log"],
+             "test_within_20": net.report["val_within_20"]}]
+    return report_frame(spark, rows)
+
+
+def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Save the tuned elastic net, reload it, and score the test sales with both; the columns must agree."""
+    t = load_tables(spark, root)
+    out = _out(spark, "model_roundtrip")
+    run = pricing.run_elastic_net(t, out)
+    return pricing.roundtrip_check(run, out)

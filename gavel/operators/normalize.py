@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import clip, col
-from gavel.operators.quantiles import HOT_ROWS, column_quantiles
+from gavel.operators.quantiles import HOT_ROWS, columns_quantiles
 from gavel.session import checkpoint_dir
 
 
@@ -59,14 +59,7 @@ def quantile_bounds_many(df: DataFrame, cols: list, lower: float = 0.01, upper:
     When the rows are few enough for one task (``hot_rows``) all columns share
     one aggregate; otherwise each column's quantiles come from a distributed sort.
     """
-    n = df.count()
-    if n <= hot_rows:
-        ps = F.array(F.lit(lower), F.lit(upper))
-        aggs = [F.percentile(F.nanvl(col(c).cast("double"), F.lit(None).cast("double")), ps).alias(f"q{i}")
-                for i, c in enumerate(cols)]
-        row = df.agg(*aggs).first()
-        return [tuple(row[f"q{i}"]) if row[f"q{i}"] is not None else (None, None) for i in range(len(cols))]
-    return [tuple(column_quantiles(df, col(c), [lower, upper], hot_rows)) for c in cols]
+    return [tuple(q) for q in columns_quantiles(df, [col(c) for c in cols], [lower, upper], hot_rows)]
 
 
 def robust_minmax_many(df: DataFrame, cols: list, lower: float = 0.01, upper: float = 0.99) -> dict:

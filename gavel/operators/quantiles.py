@@ -104,3 +104,21 @@ def column_quantiles(df: DataFrame, value, ps: Sequence[float], hot_rows: int =
     if row is None:
         return [None] * len(ps)
     return [row[f"q{i}"] for i in range(len(ps))]
+
+
+def columns_quantiles(df: DataFrame, cols: Sequence, ps: Sequence[float], hot_rows: int = HOT_ROWS) -> list[list]:
+    """Exact interpolated quantiles of several columns over all rows: one list of values per column.
+
+    When the rows are few enough for one task, every column shares one
+    aggregate; otherwise each column is ranked by a distributed sort.
+    """
+    n = df.count()
+    if n > hot_rows:
+        return [column_quantiles(df, c, ps, hot_rows) for c in cols]
+    arr = F.array(*[F.lit(float(p)) for p in ps])
+    aggs = []
+    for i, c in enumerate(cols):
+        x = (F.col(c) if isinstance(c, str) else c).cast("double")
+        aggs.append(F.percentile(F.nanvl(x, F.lit(None).cast("double")), arr).alias(f"q{i}"))
+    row = df.agg(*aggs).first()
+    return [list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * len(ps) for i in range(len(cols))]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions import clean_label, floor_zero, region_of, safe_log1p, truthy_flag
-from gavel.operators.quantiles import column_quantiles
+from gavel.operators.quantiles import columns_quantiles
 from gavel.plans.artists import artist_scores
 from gavel.plans.dealers import exact_city_flag
 from gavel.plans.houses import house_scores, house_volatility
@@ -43,9 +43,8 @@ def standardized_signals(t: Mapping[str, DataFrame], cols=tuple(SIGNALS), fit_on
     """
     a = t["artworks"]
     fit = fit_on if fit_on is not None else a
-    present = fit.agg(*[F.count(c).alias(c) for c in cols]).first().asDict()
-    keep = [c for c in cols if present[c] > 0]
-    meds = {c: column_quantiles(fit, c, [0.5])[0] for c in keep}
+    meds = dict(zip(cols, (q[0] for q in columns_quantiles(fit, list(cols), [0.5]))))
+    keep = [c for c in cols if meds[c] is not None]
     filled = {c: F.coalesce(F.col(c), F.lit(meds[c])) for c in keep}
     stats = fit.agg(*[F.avg(filled[c]).alias(f"m_{c}") for c in keep],
                     *[F.stddev_pop(filled[c]).alias(f"s_{c}") for c in keep]).first().asDict() if keep else {}

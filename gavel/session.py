@@ -28,6 +28,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     builder = SparkSession.builder.master(master).appName(app)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        # In local mode every task runs in the driver's JVM, which needs the room.
+        conf["spark.driver.memory"] = os.environ.get("GAVEL_DRIVER_MEMORY", "16g")
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
