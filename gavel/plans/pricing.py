@@ -160,7 +160,7 @@ def tree_grid(kind: str) -> list[dict]:
 
 
 def _tree_estimator(kind: str, params: dict, seed: int, label: str = "y"):
-    common = dict(featuresCol="features", labelCol=label, maxBins=64, seed=seed, minInstancesPerNode=1,
+    common = dict(featuresCol="features", labelCol=label, maxBins=32, seed=seed, minInstancesPerNode=1,
                   maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10)
     if kind == "tree":
         return DecisionTreeRegressor(maxDepth=params["maxDepth"], **common)
