@@ -33,12 +33,16 @@ def read_stream(spark: SparkSession, table: str, source: str, files_per_batch: i
             .parquet(source))
 
 
+def _event_time():
+    """Capture time as an instant (the session runs in UTC) for watermarks."""
+    return F.col("recorded_at").cast("timestamp")
+
+
 def dedup_bid_records(spark: SparkSession, source: str, sink: str, checkpoint: str,
                       delay: str = "7 days", files_per_batch: int = 1) -> DataFrame:
     """Run the de-duplicating ingest until the source is drained; returns the sink table."""
-    bids = read_stream(spark, "bid_data", source, files_per_batch)
-    once = (bids.withWatermark("recorded_at", delay)
-            .dropDuplicates(["bid_data_id", "recorded_at"]))
+    bids = read_stream(spark, "bid_data", source, files_per_batch).withColumn("_event", _event_time())
+    once = (bids.withWatermark("_event", delay).dropDuplicates(["bid_data_id", "_event"]).drop("_event"))
     query = (once.writeStream.format("parquet").option("checkpointLocation", checkpoint)
              .outputMode("append").trigger(availableNow=True).start(sink))
     query.awaitTermination()
@@ -68,16 +72,15 @@ def house_quarter_stats(spark: SparkSession, auctions_source: str, bids_source:
                         checkpoint: str, late_days: int = 400, delay: str = "7 days",
                         files_per_batch: int = 1) -> DataFrame:
     """Run the streaming lot statistics until both sources are drained; returns the latest result."""
-    auctions = (read_stream(spark, "auctions", auctions_source, files_per_batch)
-                .withWatermark("recorded_at", delay).dropDuplicates(["auction_id", "recorded_at"])
-                .select("auction_id", "auction_house_id", text_date("date_of_auction").alias("sale_date"),
-                        F.col("recorded_at").alias("a_at")))
-    bids = (read_stream(spark, "bid_data", bids_source, files_per_batch)
-            .withWatermark("recorded_at", delay).dropDuplicates(["bid_data_id", "recorded_at"])
-            .select(F.col("auction_id").alias("b_auction_id"), "final_price", F.col("recorded_at").alias("b_at")))
+    auctions = (read_stream(spark, "auctions", auctions_source, files_per_batch).withColumn("a_at", _event_time())
+                .withWatermark("a_at", delay).dropDuplicates(["auction_id", "a_at"])
+                .select("auction_id", "auction_house_id", text_date("date_of_auction").alias("sale_date"), "a_at"))
+    bids = (read_stream(spark, "bid_data", bids_source, files_per_batch).withColumn("b_at", _event_time())
+            .withWatermark("b_at", delay).dropDuplicates(["bid_data_id", "b_at"])
+            .select(F.col("auction_id").alias("b_auction_id"), "final_price", "b_at"))
     within = F.expr(f"b_at BETWEEN a_at - INTERVAL {late_days} DAYS AND a_at + INTERVAL {late_days} DAYS")
-    lots = (auctions.withWatermark("a_at", delay)
-            .join(bids.withWatermark("b_at", delay), (F.col("auction_id") == F.col("b_auction_id")) & within,
+    lots = (auctions
+            .join(bids, (F.col("auction_id") == F.col("b_auction_id")) & within,
                   "inner")
             .filter(F.col("auction_house_id").isNotNull() & F.col("sale_date").isNotNull())
             .select("auction_house_id", quarter_end("sale_date").alias("quarter_end"), "final_price"))
