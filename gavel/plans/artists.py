@@ -19,6 +19,7 @@ from gavel.operators.quantiles import grouped_median, grouped_quantiles
 from gavel.operators.normalize import materialize, minmax_many, robust_minmax, robust_minmax_many, stability_score
 from gavel.plans.houses import trailing_cv
 from gavel.plans.lots import lot_table, one_per_id, with_outcomes
+from gavel.sources.tables import shared
 
 
 def with_artist(df: DataFrame, artworks: DataFrame) -> DataFrame:
@@ -30,8 +31,10 @@ def with_artist(df: DataFrame, artworks: DataFrame) -> DataFrame:
 
 def artist_lots(t: Mapping[str, DataFrame]) -> DataFrame:
     """Dated lots with their artist (from the auction, else from the artwork)."""
-    lots = lot_table(t).filter(F.col("sale_date").isNotNull())
-    return with_artist(lots, t["artworks"]).filter(F.col("artist_id").isNotNull())
+    def build() -> DataFrame:
+        lots = lot_table(t).filter(F.col("sale_date").isNotNull())
+        return with_artist(lots, t["artworks"]).filter(F.col("artist_id").isNotNull())
+    return shared(t, "artist_lots", build)
 
 
 def artist_ids(t: Mapping[str, DataFrame]) -> DataFrame:
@@ -111,12 +114,14 @@ def artist_dealer_strength(t: Mapping[str, DataFrame], year: int = 2025) -> Data
 
 def artist_quarter_medians(t: Mapping[str, DataFrame]) -> DataFrame:
     """Per artist and observed quarter: median of final prices above 0 (null if none)."""
-    lots = artist_lots(t).withColumn("quarter_end", quarter_end("sale_date"))
-    keys = ["artist_id", "quarter_end"]
-    series = lots.groupBy(*keys).agg(F.count("*").alias("_lots"))
-    price = F.when(F.col("final_price") > 0, F.col("final_price"))
-    med = grouped_median(lots, keys, price, "q_median")
-    return series.join(med, keys, "left").drop("_lots")
+    def build() -> DataFrame:
+        lots = artist_lots(t).withColumn("quarter_end", quarter_end("sale_date"))
+        keys = ["artist_id", "quarter_end"]
+        series = lots.groupBy(*keys).agg(F.count("*").alias("_lots"))
+        price = F.when(F.col("final_price") > 0, F.col("final_price"))
+        med = grouped_median(lots, keys, price, "q_median")
+        return series.join(med, keys, "left").drop("_lots")
+    return shared(t, "artist_quarter_medians", build)
 
 
 def momentum(series: DataFrame, key: str, order: str, value: str, n: int = 8) -> DataFrame:

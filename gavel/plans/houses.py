@@ -20,6 +20,7 @@ from gavel.operators.aggregates import coef_variation
 from gavel.operators.quantiles import grouped_median
 from gavel.operators.normalize import materialize, minmax_many, robust_minmax_many, stability_score
 from gavel.plans.lots import lot_table, with_outcomes
+from gavel.sources.tables import shared
 
 MARKET_TIERS = [(66.6667, "Tier 1"), (33.3333, "Tier 2")]
 VOLATILITY_TIERS = [(66.6667, "Low Volatility"), (33.3333, "Medium Volatility")]
@@ -43,6 +44,10 @@ def house_lots(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def house_metrics(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame:
     """Per house: lot counts, clearance, mean bids, median premium, depth and last sale."""
+    return shared(t, f"house_metrics_{year}", lambda: _house_metrics(t, year))
+
+
+def _house_metrics(t: Mapping[str, DataFrame], year: int) -> DataFrame:
     since = dt.date(year - 3, 1, 1)
     lots = house_lots(t)
     recent_price = F.when(F.col("sale_date") >= F.lit(since), F.col("final_price"))
@@ -73,7 +78,7 @@ def house_scores(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame:
     rounded half to even to 2 places. A null clearance counts 0 after scaling; a
     house without bid counts has no score and falls in the last tier.
     """
-    m = materialize(house_metrics(t, year))
+    m = house_metrics(t, year)
     wn = robust_minmax_many(m, ["clearance_rate", "avg_bids", "median_premium", "depth_index"])
     clear_n = F.coalesce(wn["clearance_rate"], F.lit(0.0))
     raw = F.lit(100.0) * (F.lit(0.30) * clear_n + F.lit(0.25) * wn["avg_bids"]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import quarter_end, text_date
+from gavel.sources.tables import shared
 from gavel.operators.quantiles import grouped_median
 
 
@@ -33,10 +34,12 @@ def bids_clean(t: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def lot_table(t: Mapping[str, DataFrame]) -> DataFrame:
-    """Bid records inner-joined to their auctions, one row per bid record id."""
-    bids = bids_clean(t).select("bid_data_id", "auction_id", "number_of_bids", "reserve_price",
-                                "final_price", "recorded_at")
-    return bids.join(auctions_clean(t), "auction_id", "inner")
+    """Bid records inner-joined to their auctions, one row per bid record id (built once per job)."""
+    def build() -> DataFrame:
+        bids = bids_clean(t).select("bid_data_id", "auction_id", "number_of_bids", "reserve_price",
+                                    "final_price", "recorded_at")
+        return bids.join(auctions_clean(t), "auction_id", "inner")
+    return shared(t, "lots", build)
 
 
 def with_outcomes(lots: DataFrame) -> DataFrame:

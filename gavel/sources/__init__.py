@@ -1,5 +1,5 @@
 """Readers and writers: declared table schemas, Parquet tables, JSON and CSV records."""
 
-from gavel.sources.tables import SCHEMAS, TableSet, conform, load_table, load_tables
+from gavel.sources.tables import SCHEMAS, TableSet, conform, load_table, load_tables, shared
 
-__all__ = ["SCHEMAS", "TableSet", "conform", "load_table", "load_tables"]
+__all__ = ["SCHEMAS", "TableSet", "conform", "load_table", "load_tables", "shared"]

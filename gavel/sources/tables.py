@@ -95,6 +95,13 @@ class TableSet(Mapping):
         self.spark = spark
         self.root = root
         self._frames: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
+
+    def derived(self, name: str, build) -> DataFrame:
+        """An intermediate table shared by several steps of one job, built once."""
+        if name not in self._derived:
+            self._derived[name] = build()
+        return self._derived[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -112,3 +119,22 @@ class TableSet(Mapping):
 
 def load_tables(spark: SparkSession, root: str) -> TableSet:
     return TableSet(spark, root)
+
+
+def shared(t: Mapping[str, DataFrame], name: str, build) -> DataFrame:
+    """Build an intermediate once per table set and keep it checkpointed in the shared folder.
+
+    Several aggregates of one job read the same joined rows (the lot table, an
+    artist's quarterly prices); storing them once replaces repeated scans and
+    shuffles, and cuts the lineage so a lost executor recomputes little.
+    A plain mapping of tables gets the plan without storing it.
+    """
+    if not hasattr(t, "derived"):
+        return build()
+
+    def stored() -> DataFrame:
+        from gavel.session import checkpoint_dir
+        checkpoint_dir(t.spark)
+        return build().checkpoint(eager=True)
+
+    return t.derived(name, stored)
