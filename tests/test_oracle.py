@@ -21,6 +21,9 @@ KEYS = {
     "artist_work_profile": ["artist_id"], "artist_loan_counts": ["artist_id"],
     "artist_sales_activity": ["artist_id"], "dealer_earnings_growth": ["dealer_id"], "price_quantiles": ["p"],
     "temporal_split": ["bid_data_id"], "one_hot_levels": ["level"], "join_coverage": ["step"],
+    "house_volatility": ["auction_house_id"], "museum_scores": ["museum_id"], "museum_leaderboard": ["rank"],
+    "dealer_earnings_volatility": ["dealer_id"], "insurance_normalization": ["artwork_id"],
+    "house_leaderboard": ["rank"], "baseline_metrics": None, "interval_calibration": None,
 }
 
 FOLDERS = ["sf0.01", "sf0.001", "odd"]
