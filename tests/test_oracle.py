@@ -24,6 +24,9 @@ KEYS = {
     "house_volatility": ["auction_house_id"], "museum_scores": ["museum_id"], "museum_leaderboard": ["rank"],
     "dealer_earnings_volatility": ["dealer_id"], "insurance_normalization": ["artwork_id"],
     "house_leaderboard": ["rank"], "baseline_metrics": None, "interval_calibration": None,
+    "expanding_window_folds": ["bid_data_id"], "standardized_signals": ["artwork_id"],
+    "gallery_scores": ["dealer_id"], "artist_dealer_strength": ["artist_id"],
+    "artist_price_momentum": ["artist_id"], "museum_loan_volatility": ["museum_id"],
 }
 
 FOLDERS = ["sf0.01", "sf0.001", "odd"]
