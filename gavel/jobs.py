@@ -19,7 +19,12 @@ from gavel.sources import load_tables
 
 
 def house_scores(spark: SparkSession, root: str) -> DataFrame:
-    return houses.house_scores(load_tables(spark, root))
+    """House market scores; the published table (drivers record, run timestamp) goes to the run folder."""
+    t = load_tables(spark, root)
+    created_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    houses.house_score_table(t, 2025, created_at).write.mode("overwrite").parquet(
+        os.path.join(_out(spark, "house_scores"), "house_scores"))
+    return houses.house_scores(t)
 
 
 def house_volatility(spark: SparkSession, root: str) -> DataFrame:
@@ -165,7 +170,10 @@ def temporal_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def artwork_holdout_split(spark: SparkSession, root: str) -> DataFrame:
-    return splits.artwork_holdout_split(load_tables(spark, root))
+    """Seeded artwork split, written as a table keyed by artwork and read back."""
+    path = os.path.join(_out(spark, "artwork_holdout_split"), "split")
+    splits.artwork_holdout_split(load_tables(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def artist_holdout_split(spark: SparkSession, root: str) -> DataFrame:
