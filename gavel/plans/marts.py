@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import clean_label, floor_zero, region_of, safe_log1p, truthy_flag
 from gavel.operators.quantiles import columns_quantiles
+from gavel.operators.ranking import global_positions
 from gavel.plans.artists import artist_scores
 from gavel.plans.dealers import exact_city_flag
 from gavel.plans.houses import house_scores, house_volatility
 from gavel.plans.lots import one_per_id, priced_sales, with_outcomes
 from gavel.plans.provenance import provenance_scores
+from gavel.sources.tables import shared
 
 SIGNALS = ["press_index", "institution_score", "gallery_tier_max", "exhibition_count"]
 
@@ -64,8 +66,8 @@ def category_level(c) -> F.Column:
 def one_hot_levels(t: Mapping[str, DataFrame]) -> DataFrame:
     """Levels of artwork medium, sorted by code point, with their one-hot slot and count."""
     levels = t["artworks"].groupBy(category_level("medium").alias("level")).agg(F.count("*").alias("count"))
-    w = Window.orderBy("level")
-    return levels.select("level", (F.row_number().over(w) - 1).cast("long").alias("slot"), "count")
+    ranked = global_positions(levels, ["level"], "slot")
+    return ranked.select("level", "slot", "count")
 
 
 def linear_feature_mart(t: Mapping[str, DataFrame], year: int = 2025,
@@ -74,8 +76,14 @@ def linear_feature_mart(t: Mapping[str, DataFrame], year: int = 2025,
     """Per priced, dated sale: artwork, lot and entity-score features with price targets.
 
     Score tables may be passed in (for instance as published); otherwise they are
-    computed from the same tables.
+    computed from the same tables, and the mart is built once per job.
     """
+    if house is None and artist is None and provenance is None:
+        return shared(t, f"linear_mart_{year}", lambda: _linear_mart(t, year, None, None, None))
+    return _linear_mart(t, year, house, artist, provenance)
+
+
+def _linear_mart(t, year, house, artist, provenance) -> DataFrame:
     sales = with_outcomes(priced_sales(t).filter(F.col("sale_date").isNotNull()))
     feats = artwork_features(t, year).select("artwork_id", "area", "log_area", "age", "medium_clean", "signed_flag")
     if house is None:
@@ -110,6 +118,10 @@ def tree_feature_mart(t: Mapping[str, DataFrame], year: int = 2024) -> DataFrame
     dealer earnings, record counts and targets. A sale repeats once per dealer of its artist;
     a sale whose artist has no dealer keeps one row with a null dealer.
     """
+    return shared(t, f"tree_mart_{year}", lambda: _tree_mart(t, year))
+
+
+def _tree_mart(t: Mapping[str, DataFrame], year: int) -> DataFrame:
     sales = with_outcomes(priced_sales(t))
     a = t["artworks"]
     length, width, height = (floor_zero(c) for c in ("artwork_length", "artwork_width", "artwork_height"))
