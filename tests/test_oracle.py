@@ -27,6 +27,7 @@ KEYS = {
     "expanding_window_folds": ["bid_data_id"], "standardized_signals": ["artwork_id"],
     "gallery_scores": ["dealer_id"], "artist_dealer_strength": ["artist_id"],
     "artist_price_momentum": ["artist_id"], "museum_loan_volatility": ["museum_id"],
+    "artist_price_volatility": ["artist_id"], "artist_scores_basic": ["artist_id"], "residual_table": None,
 }
 
 FOLDERS = ["sf0.01", "sf0.001", "odd"]

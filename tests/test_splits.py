@@ -46,3 +46,20 @@ def test_temporal_split_fails_on_empty_side(spark):
         "bid_data_id", F.to_date("d").alias("sale_date"))
     with pytest.raises(splits.EmptySplitError):
         splits.temporal_split(df, 2019)
+
+
+def test_approx_quantiles_rank_error_within_one_percent(spark):
+    root = data_root("sf0.01")
+    got = jobs.approx_price_quantiles(spark, root).toPandas()
+    lots = jobs.lot_outcomes(spark, root).select("bid_data_id", "auction_house_id")
+    prices = (spark.read.parquet(f"{root}/bid_data.parquet").dropDuplicates(["bid_data_id"])
+              .join(lots, "bid_data_id").filter(F.col("final_price").isNotNull()
+                                                & F.col("auction_house_id").isNotNull()).toPandas())
+    for _, r in got.iterrows():
+        vals = sorted(prices.loc[prices["auction_house_id"] == r["auction_house_id"], "final_price"])
+        n = len(vals)
+        assert r["lots"] == n
+        lo = sum(v < r["value"] for v in vals)
+        hi = sum(v <= r["value"] for v in vals)
+        target = r["p"] * n
+        assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
