@@ -74,10 +74,10 @@ def stack_table(t: Mapping[str, DataFrame], base: Mapping[str, DataFrame], seed:
     return out.dropna(subset=["y", *BASE_MODELS, "stage"])
 
 
-def kfold_pairs(train: DataFrame, key: str, seed: int, k: int = 5) -> list[tuple[DataFrame, DataFrame]]:
+def kfold_pairs(train: DataFrame, key: str, seed: int, k: int = 5) -> list[tuning.Fold]:
     """k shuffled folds of near-equal size over the keys; each validates on one fold."""
     ranked = materialize(hash_positions(train, key, seed).withColumn("_fold", F.col("position") % k))
-    return [(ranked.filter(F.col("_fold") != f), ranked.filter(F.col("_fold") == f)) for f in range(k)]
+    return [tuning.Fold(ranked.filter(F.col("_fold") != f), ranked.filter(F.col("_fold") == f)) for f in range(k)]
 
 
 @dataclass
@@ -101,7 +101,8 @@ def fit_stack(stack: DataFrame, seed: int = 42, alpha_level: float = 0.2, alphas
     train = stack.filter(F.col("stage") == "train")
     test = stack.filter(F.col("stage") == "test")
     prepare = lambda df: assemble_only(df, BASE_MODELS)
-    search = tuning.search_elastic_net_folds(kfold_pairs(train, "artwork_id", seed, k), prepare, alphas, ratios)
+    search = tuning.search_elastic_net_folds(kfold_pairs(train, "artwork_id", seed, k),
+                                             lambda fold: prepare(fold.train), alphas, ratios)
     best = search.params[search.best]
     fit = tuning.fit_elastic_net(train, BASE_MODELS, [], best["alpha"], best["l1_ratio"], prepare=prepare)
     scored = materialize(fit.model.transform(stack))

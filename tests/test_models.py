@@ -122,3 +122,23 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark, tmp_path):
     assert look == {"A": (True, 0.8), "Z": (False, 0.0)}
     listed = [r["artwork_id"] for r in valuations.list_valuations(snap, 2).collect()]
     assert listed == ["A", "B"]
+
+
+def test_stack_recovers_planted_blend_and_interval(spark):
+    rng = np.random.default_rng(5)
+    n = 600
+    base = rng.normal(10, 1, size=n)
+    p1, p2, p3 = base + rng.normal(0, .3, n), base + rng.normal(0, .3, n), rng.normal(10, 1, n)
+    y = 0.5 * p1 + 0.5 * p2 + rng.normal(0, .1, n)
+    rows = [(f"W{i}", float(y[i]), float(p1[i]), float(p2[i]), float(p3[i]), "test" if i % 5 == 0 else "train")
+            for i in range(n)]
+    stack = spark.createDataFrame(rows, "artwork_id string, y double, pred_linear double, pred_tree double, "
+                                        "pred_network double, stage string")
+    run = valuations.fit_stack(stack, alphas=[0.001, 0.01], ratios=[0.5])
+    coefs = run.model.stages[-1].coefficients.toArray()
+    assert coefs[0] == pytest.approx(0.5, abs=0.1) and coefs[1] == pytest.approx(0.5, abs=0.1)
+    assert abs(coefs[2]) < 0.05
+    test = run.scored.filter(F.col("stage") == "test").toPandas()
+    assert run.q == pytest.approx(np.quantile(np.abs(test["y"] - test["y_pred_log"]), 0.8))
+    vals = valuations.value_artworks(run.scored, run.q, 0.2, dt.datetime(2026, 1, 1)).toPandas()
+    assert (vals["lower_bound"] <= vals["ensemble_value"]).all() and (vals["ensemble_value"] <= vals["upper_bound"]).all()
