@@ -242,9 +242,9 @@ def valuation_run(t: Mapping[str, DataFrame], run: str, year: int = 2025, seed:
     spark = t["artworks"].sparkSession
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     scores = refresh.score_tables(t, year, created_at)
-    house = stage(spark, run, "scores/house", lambda: scores["house_scores"])
-    artist = stage(spark, run, "scores/artist", lambda: scores["artist_scores"])
-    prov = stage(spark, run, "scores/provenance", lambda: scores["provenance_scores"])
+    house = stage(spark, run, "scores/house", scores["house_scores"])
+    artist = stage(spark, run, "scores/artist", scores["artist_scores"])
+    prov = stage(spark, run, "scores/provenance", scores["provenance_scores"])
     house_in = house.select("auction_house_id", "auction_house_score",
                             F.col("volatility_score").alias("house_volatility"))
     artist_in = artist.select("artist_id", F.col("reputation_score").alias("artist_score"),
