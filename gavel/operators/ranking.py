@@ -9,7 +9,7 @@ its partition offset plus its index within the partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.session import checkpoint_dir
@@ -33,9 +33,13 @@ def global_positions(df: DataFrame, order: list, name: str = "position",
         "_pid": F.spark_partition_id(),
         "_local": F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)),
     })
-    counts = indexed.groupBy("_pid").agg(F.count("*").alias("_n"))
-    # One row per partition: the offsets table is bounded by the partition count.
-    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
+    # One count per partition: bounded by the partition count, never by the rows.
+    counts = sorted((r["_pid"], r["_n"]) for r in indexed.groupBy("_pid").agg(F.count("*").alias("_n")).collect())
+    running, rows = 0, []
+    for pid, cnt in counts:
+        rows.append((pid, running))
+        running += cnt
+    offsets = spark.createDataFrame(rows, "_pid int, _off long")
     out = indexed.join(F.broadcast(offsets), "_pid", "inner")
     return out.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_pid", "_local", "_off")
 
