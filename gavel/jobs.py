@@ -28,144 +28,179 @@ def house_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def house_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Price stability 0-100 per house from the spread of its 12 latest quarterly median prices."""
     return houses.house_volatility(load_tables(spark, root))
 
 
 def house_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """Evidence confidence per house from lot volume and the recency of its latest sale."""
     return houses.house_confidence(load_tables(spark, root))
 
 
 def house_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 highest-scoring houses with name and location."""
     return houses.house_leaderboard(load_tables(spark, root))
 
 
 def house_scores_basic(spark: SparkSession, root: str) -> DataFrame:
+    """Basic house score from yearly auction volume and age, with a tier."""
     return houses.house_scores_basic(load_tables(spark, root))
 
 
 def lot_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per lot: reserve, sale and premium over the reserve."""
     return lots.lot_outcomes(load_tables(spark, root))
 
 
 def price_targets(spark: SparkSession, root: str) -> DataFrame:
+    """One row per priced lot of an artwork with a known artist."""
     return lots.price_targets(load_tables(spark, root))
 
 
 def first_sale_per_artwork(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest dated, priced lot of each artwork and its log price."""
     return lots.first_sale_per_artwork(load_tables(spark, root))
 
 
 def quarterly_house_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Lots, median and total hammer price per house and quarter."""
     return lots.quarterly_house_prices(load_tables(spark, root))
 
 
 def backfill_bid_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Bid counts with missing values filled from the individual bid rows of the lot."""
     return lots.backfill_bid_counts(load_tables(spark, root))
 
 
 def artist_sales_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Lots, mean bids and median reserve premium per artist since 2022."""
     return artists.artist_sales_activity(load_tables(spark, root))
 
 
 def artist_loan_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Museum loans per artist since 2022."""
     return artists.artist_loan_counts(load_tables(spark, root))
 
 
 def artist_dealer_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Strength of each artist's dealers from their latest earnings and earnings growth."""
     return artists.artist_dealer_strength(load_tables(spark, root))
 
 
 def artist_price_momentum(spark: SparkSession, root: str) -> DataFrame:
+    """Trend of log quarterly median price over each artist's last eight observed quarters."""
     return artists.artist_price_momentum(load_tables(spark, root))
 
 
 def artist_price_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Price stability per recently active artist over its 12 latest quarterly medians."""
     return artists.artist_price_volatility(load_tables(spark, root))
 
 
 def artist_work_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Works, insurance totals and creation-year span per artist, listed or not."""
     return artists.artist_work_profile(load_tables(spark, root))
 
 
 def artist_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Market reputation 0-100 per artist, with price stability and confidence."""
     return artists.artist_scores(load_tables(spark, root))
 
 
 def artist_scores_basic(spark: SparkSession, root: str) -> DataFrame:
+    """Basic artist reputation from insurance, provenance, output, signatures and age of works."""
     t = load_tables(spark, root)
     return artists.artist_scores_basic(t, provenance.provenance_scores_basic(t)).select(
         "artist_id", "num_artworks", "reputation_score")
 
 
 def dealer_earnings_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Compound annual growth of each dealer's earnings, 2023 to 2025."""
     return dealers.dealer_earnings_growth(load_tables(spark, root))
 
 
 def dealer_earnings_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Stability per dealer from the coefficient of variation of its earnings since 2021."""
     return dealers.dealer_earnings_volatility(load_tables(spark, root))
 
 
 def gallery_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Score 0-100 of each dealer with earnings, from earnings, growth, roster, shows and city."""
     return dealers.gallery_scores(load_tables(spark, root))
 
 
 def gallery_scores_basic(spark: SparkSession, root: str) -> DataFrame:
+    """Basic gallery score from roster size and a leading-city bonus."""
     return dealers.gallery_scores_basic(load_tables(spark, root))
 
 
 def top_city_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each gallery sits in a leading art city, exactly and after normalising."""
     return dealers.top_city_flags(load_tables(spark, root))
 
 
 def museum_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Museum score 0-100 from visitors, age, recent loans and loan length, with confidence."""
     return museums.museum_scores(load_tables(spark, root))
 
 
 def museum_loan_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Stability of each museum's loan counts over its 12 latest observed quarters."""
     return museums.museum_loan_volatility(load_tables(spark, root))
 
 
 def museum_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """The 10 highest-scoring museums with name and location."""
     return museums.museum_leaderboard(load_tables(spark, root))
 
 
 def museum_scores_basic(spark: SparkSession, root: str) -> DataFrame:
+    """Basic museum prestige from age and visitor numbers."""
     return museums.museum_scores_basic(load_tables(spark, root))
 
 
 def ownership_chain_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Mean months between consecutive ownership spells of each artwork."""
     return provenance.ownership_chain_gaps(load_tables(spark, root))
 
 
 def median_holding_years(spark: SparkSession, root: str) -> DataFrame:
+    """Median years an artwork stays with one owner."""
     return provenance.median_holding_years(load_tables(spark, root))
 
 
 def museum_owner_share(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct owners per artwork and the share that are museums."""
     return provenance.museum_owner_share(load_tables(spark, root))
 
 
 def source_credibility(spark: SparkSession, root: str) -> DataFrame:
+    """Recency-weighted mean credibility of each artwork's provenance sources."""
     return provenance.source_credibility(load_tables(spark, root))
 
 
 def ownership_change_cv(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficient of variation of ownership changes per year, per artwork."""
     return provenance.ownership_change_cv(load_tables(spark, root))
 
 
 def provenance_key_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Artworks with ownership or provenance evidence and where it occurs."""
     return provenance.provenance_key_universe(load_tables(spark, root))
 
 
 def provenance_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Provenance quality 0-100 per artwork, with stability and confidence."""
     return provenance.provenance_scores(load_tables(spark, root))
 
 
 def provenance_scores_basic(spark: SparkSession, root: str) -> DataFrame:
+    """Basic provenance score from record count, age and institution or method bonuses."""
     return provenance.provenance_scores_basic(load_tables(spark, root))
 
 
 def temporal_split(spark: SparkSession, root: str) -> DataFrame:
+    """Priced sales split by sale year: train up to 2019, test after; fails if a side is empty."""
     return splits.temporal_split_of_targets(load_tables(spark, root))
 
 
@@ -177,62 +212,77 @@ def artwork_holdout_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def artist_holdout_split(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded split of artists: exactly four fifths train."""
     return splits.artist_holdout_split(load_tables(spark, root))
 
 
 def kfold_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Seeded assignment of artworks to five folds of near-equal size."""
     return splits.kfold_assignment(load_tables(spark, root))
 
 
 def expanding_window_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Time positions of dated priced sales and their validation fold."""
     return splits.expanding_window_folds(load_tables(spark, root))
 
 
 def price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact market-wide quantiles of hammer prices."""
     return quality.price_quantiles(load_tables(spark, root))
 
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of hammer price per house (1% rank error)."""
     return quality.approx_price_quantiles(load_tables(spark, root))
 
 
 def baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout MAE, R squared and share within 20% of a house-mean log price predictor."""
     return quality.baseline_metrics(load_tables(spark, root))
 
 
 def interval_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Half-width of an 80% log-price interval from test residuals of the stand-in predictor."""
     return quality.interval_calibration(load_tables(spark, root))
 
 
 def residual_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per test sale: true and predicted log price and price, and relative error, worst first."""
     return quality.baseline_residual_table(load_tables(spark, root))
 
 
 def join_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and distinct keys per input and rows left after each join of the sales chain."""
     return quality.join_coverage(load_tables(spark, root))
 
 
 def insurance_normalization(spark: SparkSession, root: str) -> DataFrame:
+    """Plain and winsorised min-max scaling of insurance values."""
     return quality.insurance_normalization(load_tables(spark, root))
 
 
 def artwork_features(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned geometry, logs, age, medium and signature flag per artwork."""
     return marts.artwork_features(load_tables(spark, root))
 
 
 def standardized_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Median-imputed, standardised artwork signals."""
     return marts.standardized_signals(load_tables(spark, root))
 
 
 def one_hot_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Medium levels, their one-hot slots and counts."""
     return marts.one_hot_levels(load_tables(spark, root))
 
 
 def linear_feature_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Per priced, dated sale: features for the linear model with entity scores and targets."""
     return marts.linear_feature_mart(load_tables(spark, root))
 
 
 def tree_feature_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Per (sale, dealer): features for the tree models and targets."""
     return marts.tree_feature_mart(load_tables(spark, root))
 
 
@@ -246,38 +296,46 @@ def elastic_net_price_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coefficient_table(spark: SparkSession, root: str) -> DataFrame:
+    """Named elastic-net coefficients, one-hot levels included, largest first."""
     run = pricing.run_elastic_net(load_tables(spark, root), _out(spark, "coefficient_table"))
     return pricing.coefficient_frame(spark, run.fit)
 
 
 def grid_search_cv(spark: SparkSession, root: str) -> DataFrame:
+    """Every elastic-net candidate's fold MAEs, mean, spread and rank."""
     run = pricing.run_elastic_net(load_tables(spark, root), _out(spark, "grid_search_cv"))
     return report_frame(spark, run.search.table_rows()).orderBy("candidate")
 
 
 def shuffle_guard(spark: SparkSession, root: str) -> DataFrame:
+    """Test R squared of the elastic-net search repeated on permuted training labels."""
     return pricing.shuffle_guard(load_tables(spark, root), _out(spark, "shuffle_guard"))
 
 
 def decision_tree_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Test predictions of the depth-tuned regression tree per (sale, dealer)."""
     return pricing.run_tree_model(load_tables(spark, root), _out(spark, "decision_tree_price_model"),
                                   "tree").predictions
 
 
 def random_forest_price_model(spark: SparkSession, root: str) -> DataFrame:
+    """Test predictions of the tuned random forest per (sale, dealer)."""
     return pricing.run_tree_model(load_tables(spark, root), _out(spark, "random_forest_price_model"),
                                   "forest").predictions
 
 
 def tfidf_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-length TF-IDF weights of artwork descriptions over a 300-term vocabulary."""
     return textmart.tfidf_descriptions(load_tables(spark, root))
 
 
 def pca_text_components(spark: SparkSession, root: str) -> DataFrame:
+    """Centred projection of description TF-IDF on its top 24 principal components."""
     return textmart.pca_text_components(load_tables(spark, root))
 
 
 def text_feature_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Per artwork: standardised signals and text components fitted on training artists."""
     return textmart.text_feature_mart(load_tables(spark, root))
 
 
@@ -287,6 +345,7 @@ def neural_price_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stack_table(spark: SparkSession, root: str) -> DataFrame:
+    """Per artwork: first log price, mean base-model predictions and split stage."""
     t = load_tables(spark, root)
     base = valuations.base_predictions(t, _out(spark, "stack_table"))
     return valuations.stack_table(t, base)
@@ -301,10 +360,12 @@ def stacked_price_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_valuations(spark: SparkSession, root: str) -> DataFrame:
+    """Stacked valuations with 80% intervals, published as a new snapshot by upsert."""
     return valuations.publish_valuations(load_tables(spark, root), _out(spark, "publish_valuations"))
 
 
 def valuation_run(spark: SparkSession, root: str) -> DataFrame:
+    """End-to-end run from raw tables to the published snapshot, resumable from its stages."""
     return valuations.valuation_run(load_tables(spark, root), _out(spark, "valuation_run"))
 
 
@@ -328,6 +389,7 @@ def lookup_valuations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_valuations(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 100 current valuations in artwork id order, from a fresh snapshot."""
     t = load_tables(spark, root)
     store = os.path.join(_out(spark, "list_valuations"), "snapshots")
     snap = valuations.upsert_valuations(spark, store, valuations.sale_valuations(t, 2025, dt.datetime(2026, 1, 1)))
@@ -335,11 +397,13 @@ def list_valuations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_lots(spark: SparkSession, root: str) -> DataFrame:
+    """Checked, de-duplicated lot table; bid records of unknown lots go to quarantine."""
     return ingest.ingest_lots(spark, os.path.join(root, "auctions.parquet"), os.path.join(root, "bid_data.parquet"),
                               _out(spark, "ingest_lots"))
 
 
 def entity_score_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Every market and basic score table for one year and timestamp, written out."""
     return refresh.refresh_scores(load_tables(spark, root), _out(spark, "entity_score_refresh"), 2025,
                                   dt.datetime(2026, 1, 1))
 
