@@ -22,9 +22,9 @@ def house_scores(spark: SparkSession, root: str) -> DataFrame:
     """House market scores; the published table (drivers record, run timestamp) goes to the run folder."""
     t = load_tables(spark, root)
     created_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    houses.house_score_table(t, 2025, created_at).write.mode("overwrite").parquet(
-        os.path.join(_out(spark, "house_scores"), "house_scores"))
-    return houses.house_scores(t)
+    path = os.path.join(_out(spark, "house_scores"), "house_scores")
+    houses.house_score_table(t, 2025, created_at).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*houses.SCORE_COLUMNS)
 
 
 def house_volatility(spark: SparkSession, root: str) -> DataFrame:

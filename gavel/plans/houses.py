@@ -71,6 +71,10 @@ def _house_metrics(t: Mapping[str, DataFrame], year: int) -> DataFrame:
     )
 
 
+SCORE_COLUMNS = ["auction_house_id", "lots_total", "lots_with_reserve", "lots_sold", "clearance_rate", "avg_bids",
+                 "median_premium", "depth_index", "auction_house_score", "auction_house_tier"]
+
+
 def house_scores(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame:
     """Market score 0-100 per house with a tier.
 
@@ -133,7 +137,8 @@ def house_confidence(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame:
 
 
 def house_score_table(t: Mapping[str, DataFrame], year: int, created_at: dt.datetime) -> DataFrame:
-    """The published score table: score, stability, confidence, names and a drivers record."""
+    """The published score table: every score column, stability, confidence, names, a drivers record
+    and the run timestamp."""
     s = house_scores(t, year)
     v = house_volatility(t)
     c = house_confidence(t, year).select("auction_house_id", "confidence")
@@ -141,13 +146,9 @@ def house_score_table(t: Mapping[str, DataFrame], year: int, created_at: dt.date
     j = s.join(v, "auction_house_id", "left").join(c, "auction_house_id", "left").join(
         names, "auction_house_id", "left")
     return j.select(
-        "auction_house_id", "auction_house_score", "auction_house_tier", "volatility_score",
-        "volatility_tier", round_even("clearance_rate", 3).alias("clearance_rate"),
-        round_even("avg_bids", 2).alias("avg_bids"),
-        round_even("median_premium", 3).alias("median_premium"),
-        round_even("depth_index", 3).alias("depth_index"), "confidence",
-        "auction_house_name", "location",
-        F.struct("lots_total", "lots_with_reserve", "lots_sold", "cv_last12").alias("drivers_json"),
+        *SCORE_COLUMNS, "volatility_score", "volatility_tier", "confidence", "auction_house_name", "location",
+        F.struct("lots_total", "lots_with_reserve", "lots_sold", "clearance_rate", "avg_bids", "median_premium",
+                 "depth_index", "quarters_used", "cv_last12").alias("drivers_json"),
         F.lit(created_at).cast("timestamp").alias("created_at"),
     )
 
