@@ -20,12 +20,15 @@ from gavel.operators.quantiles import grouped_median
 from gavel.operators.ranking import next_in_chain
 from gavel.operators.normalize import materialize, minmax_many, robust_minmax_many, stability_score
 from gavel.plans.lots import one_per_id
+from gavel.sources.tables import shared
 
 
 def spells(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Ownership spells with parsed start and end dates (built once per job)."""
     o = t["ownership"]
-    return o.select("ownership_id", "artwork_id", "collector_museum_id",
-                    text_date("ownership_start").alias("start"), text_date("ownership_end").alias("end"))
+    return shared(t, "spells", lambda: o.select(
+        "ownership_id", "artwork_id", "collector_museum_id",
+        text_date("ownership_start").alias("start"), text_date("ownership_end").alias("end")))
 
 
 def ownership_chain_gaps(t: Mapping[str, DataFrame]) -> DataFrame:
