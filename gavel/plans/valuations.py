@@ -222,11 +222,18 @@ def _done(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def stage(spark: SparkSession, run: str, name: str, build) -> DataFrame:
-    """A stage's table: read it back when a finished copy exists, else build and write it first."""
+def stage(spark: SparkSession, run: str, name: str, build, partition_by: str | None = None) -> DataFrame:
+    """A stage's table: read it back when a finished copy exists, else build and write it first.
+
+    With ``partition_by`` the table is laid out in one folder per value, so a
+    reader filtering on that column reads only its folders.
+    """
     path = os.path.join(run, name)
     if not _done(spark, path):
-        build().write.mode("overwrite").parquet(path)
+        writer = build().write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -263,7 +270,7 @@ def valuation_run(t: Mapping[str, DataFrame], run: str, year: int = 2025, seed:
     else:
         computed = base_predictions(t, os.path.join(run, "models"), seed, given)
         base = {n: stage(spark, run, f"base/{n}", lambda n=n: computed[n]) for n in names}
-    stack = stage(spark, run, "stack/table", lambda: stack_table(t, base, seed))
+    stack = stage(spark, run, "stack/table", lambda: stack_table(t, base, seed), partition_by="stage")
     store = os.path.join(run, "snapshots")
     if current_snapshot(spark, store) is not None and _done(spark, os.path.join(run, "stack", "report")):
         return current_snapshot(spark, store)
