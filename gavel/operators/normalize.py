@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import clip, col
-from gavel.operators.quantiles import HOT_ROWS, columns_quantiles
+from gavel.operators.quantiles import columns_quantiles
 from gavel.session import checkpoint_dir
 
 
@@ -53,7 +53,7 @@ def minmax(df: DataFrame, c) -> Column:
 
 
 def quantile_bounds_many(df: DataFrame, cols: list, lower: float = 0.01, upper: float = 0.99,
-                         hot_rows: int = HOT_ROWS) -> list[tuple]:
+                         hot_rows: int | None = None) -> list[tuple]:
     """Exact interpolated lower and upper quantiles of several columns.
 
     When the rows are few enough for one task (``hot_rows``) all columns share

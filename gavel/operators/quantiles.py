@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from gavel.operators.ranking import global_positions
 
-# Largest group whose values one task may merge in memory.
+# Largest group whose values one task may merge in memory (read at call time).
 HOT_ROWS = 1_000_000
 
 
@@ -59,13 +59,14 @@ def _by_position(vals: DataFrame, keys: list[str], ps: Sequence[float], names: l
 
 
 def grouped_quantiles(df: DataFrame, keys: Sequence[str], value, ps: Sequence[float],
-                      names: Sequence[str] | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
+                      names: Sequence[str] | None = None, hot_rows: int | None = None) -> DataFrame:
     """Exact interpolated quantiles of ``value`` per group of ``keys``, nulls and NaN skipped.
 
     Returns one row per group with at least one value: the keys and one column per
     p (named by ``names``, default ``q0``, ``q1``...). Rows with a null key form no
     group. With no keys the result is one row over all values (or none if empty).
     """
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
     keys = list(keys)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(ps))]
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
@@ -93,12 +94,12 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value, ps: Sequence[fl
 
 
 def grouped_median(df: DataFrame, keys: Sequence[str], value, name: str = "median",
-                   hot_rows: int = HOT_ROWS) -> DataFrame:
+                   hot_rows: int | None = None) -> DataFrame:
     """Exact interpolated median of ``value`` per group; see ``grouped_quantiles``."""
     return grouped_quantiles(df, keys, value, [0.5], [name], hot_rows)
 
 
-def column_quantiles(df: DataFrame, value, ps: Sequence[float], hot_rows: int = HOT_ROWS) -> list:
+def column_quantiles(df: DataFrame, value, ps: Sequence[float], hot_rows: int | None = None) -> list:
     """Exact interpolated quantiles of one column over all rows, as Python floats (None if empty)."""
     row = grouped_quantiles(df, [], value, ps, hot_rows=hot_rows).first()
     if row is None:
@@ -106,12 +107,14 @@ def column_quantiles(df: DataFrame, value, ps: Sequence[float], hot_rows: int =
     return [row[f"q{i}"] for i in range(len(ps))]
 
 
-def columns_quantiles(df: DataFrame, cols: Sequence, ps: Sequence[float], hot_rows: int = HOT_ROWS) -> list[list]:
+def columns_quantiles(df: DataFrame, cols: Sequence, ps: Sequence[float],
+                      hot_rows: int | None = None) -> list[list]:
     """Exact interpolated quantiles of several columns over all rows: one list of values per column.
 
     When the rows are few enough for one task, every column shares one
     aggregate; otherwise each column is ranked by a distributed sort.
     """
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
     n = df.count()
     if n > hot_rows:
         return [column_quantiles(df, c, ps, hot_rows) for c in cols]

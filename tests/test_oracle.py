@@ -46,3 +46,13 @@ def test_job_matches_sql(spark, name, folder):
     if not os.path.exists(os.path.join(root, "auctions.parquet")):
         pytest.skip("no market tables in this folder")
     compare(getattr(jobs, name)(spark, root), run_sql(root, sql_text(name)), KEYS[name])
+
+
+@pytest.mark.parametrize("name", ["house_scores", "quarterly_house_prices", "median_holding_years",
+                                  "price_quantiles", "insurance_normalization"])
+def test_hot_groups_take_the_distributed_path(spark, name, monkeypatch):
+    # Every group above 40 values, and every column above 40 rows, is ranked by the distributed sort.
+    from gavel.operators import quantiles
+    monkeypatch.setattr(quantiles, "HOT_ROWS", 40)
+    root = data_root("sf0.001")
+    compare(getattr(jobs, name)(spark, root), run_sql(root, sql_text(name)), KEYS[name])
