@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-#: Pieces that a task remembers, and the longest piece worth it.
-REMEMBERED, LONGEST = 400_000, 64
+#: Pieces, and words, that a process remembers, and the longest worth it.
+REMEMBERED, LONGEST = 300_000, 64
+#: White space that a word can't be parted from: more than one in a row next to a space, or at either end.
+SPACED = re.compile(r"^\s| \s|\s |\s$")
 
 
 def byte_characters() -> list[str]:
@@ -60,30 +63,63 @@ class Codec:
     """Encodes and decodes with the given ranks; every single byte must have one."""
 
     def __init__(self, ranks: dict[bytes, int], pairs: list[tuple[bytes, bytes]], pattern: str):
-        self.letters = byte_characters()
-        self.table = str.maketrans({i: c for i, c in enumerate(self.letters)})
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.table = str.maketrans(dict(enumerate(byte_characters())))
+        tokens = {rank: token for token, rank in ranks.items()}
+        self.sizes = np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.table_bytes = np.frombuffer(b"".join(tokens[i] for i in sorted(tokens)), np.uint8)
         vocabulary = {self._shown(t): r for t, r in ranks.items()}
         self.library = Tokenizer(models.BPE(vocabulary, [(self._shown(a), self._shown(b)) for a, b in pairs]))
-        self.pieces, self.known = regex.compile(pattern), {}
+        self.pieces, self.known, self.words = regex.compile(pattern), {}, {}
 
     def _shown(self, raw: bytes) -> str:
         return raw.decode("latin-1").translate(self.table)
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of ``text``, each piece merged on its own."""
-        pieces = self.pieces.findall(text)
-        if len(self.known) > REMEMBERED:
+    def _merged(self, text: str) -> bytes:
+        """The ids of ``text`` as little-endian numbers, each piece merged on its own."""
+        out = []
+        for piece in self.pieces.findall(text):
+            ids = self.known.get(piece)
+            if ids is None:
+                shown = self._shown(piece.encode())
+                ids = np.array(self.library.encode(shown, add_special_tokens=False).ids, "<u4").tobytes()
+                self._remember(piece, ids)
+            out.append(ids)
+        return b"".join(out)
+
+    def _remember(self, text: str, ids: bytes) -> None:
+        if len(self.known) >= REMEMBERED:
             self.known.clear()
-        new = [p for p in set(pieces).difference(self.known) if p]
-        coded = self.library.encode_batch_fast([self._shown(p.encode()) for p in new], add_special_tokens=False)
-        fresh = {p: np.array(c.ids, "<u4").tobytes() for p, c in zip(new, coded, strict=True)}
-        self.known.update((p, ids) for p, ids in fresh.items() if len(p) <= LONGEST)
-        return np.frombuffer(b"".join([self.known.get(p) or fresh[p] for p in pieces]), "<u4")
+        if len(text) <= LONGEST:
+            self.known[text] = ids
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text``.
+
+        The split pattern must also split before a single space between two words, as
+        SPLIT does. So words can be looked up with the space before them, and only new
+        ones are split further.
+        """
+        if SPACED.search(text):
+            return np.frombuffer(self._merged(text), "<u4")
+        words = text.split(" ")
+        out = [self._merged(words[0])]
+        for word in words[1:]:
+            ids = self.words.get(word)
+            if ids is None:
+                ids = self._merged(" " + word)
+                if len(self.words) >= REMEMBERED:
+                    self.words.clear()
+                if len(word) <= LONGEST:
+                    self.words[word] = ids
+            out.append(ids)
+        return np.frombuffer(b"".join(out), "<u4")
 
     def decode_bytes(self, ids: np.ndarray) -> bytes:
-        tokens = self.tokens
-        return b"".join([tokens[i] for i in ids.tolist()])
+        """The bytes of ``ids``, gathered from one table of all tokens."""
+        sizes = self.sizes[ids]
+        shift = self.starts[ids] - np.cumsum(sizes) + sizes
+        return self.table_bytes[np.repeat(shift, sizes) + np.arange(sizes.sum())].tobytes()
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that make no character, as at a cut, become U+FFFD."""
@@ -93,7 +129,7 @@ class Codec:
         """First character and end (exclusive) of each token; tokens that share a character overlap."""
         raw = np.frombuffer(self.decode_bytes(ids), np.uint8)
         character = np.cumsum((raw & 0xC0) != 0x80) - 1  # of each byte
-        ends = np.cumsum([len(self.tokens[i]) for i in ids.tolist()], dtype=np.int64)
+        ends = np.cumsum(self.sizes[ids])
         if not len(ends):
             return np.zeros((0, 2), np.int64)
         return np.stack([character[np.r_[0, ends[:-1]]], character[ends - 1] + 1], 1)
