@@ -103,7 +103,9 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     prints = settled(texts.mapInArrow(_fingerprints(words), "doc_id long, print long"))
-    first = settled(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
+    # Each row becomes many at the anchors, so the few bytes here are dealt to as many tasks as a shuffle has.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = settled(prints.groupBy("print").agg(F.min("doc_id").alias("first")).repartition(tasks))
     flips = F.array(*[F.array(*[F.lit(m) for m in masks]) for masks in anchor_flips(max_bits)])
     within = F.col("print").bitwiseAND(F.lit((1 << LENGTH) - 1))
     at_anchors = (first.select("print", within.alias("within"), F.explode(flips[_syndrome(within)]).alias("flip"))
