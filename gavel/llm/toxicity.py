@@ -27,8 +27,8 @@ from gavel.llm.common import broadcast_if_few, settled
 ORDER, DISCOUNT, PASSAGE = 5, 0.75, 3
 #: At most this many different n-grams make up the model; the rarest go first.
 MOST_GRAMS = 500_000
-#: Word scores that a task remembers.
-REMEMBERED = 500_000
+#: Word scores that a process remembers.
+REMEMBERED = 200_000
 FOLDS = 5
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -117,30 +117,57 @@ def log_ratios(grams: pd.DataFrame) -> tuple[dict[str, float], dict[str, float]]
     return seen, {c: math.log(t[1]) - math.log(o[1]) for c, (o, t) in weights.items()}
 
 
-def _score_words(seen: dict[str, float], contexts: dict[str, float]):
-    known: dict[str, float] = {}
-
-    def word_score(word: str) -> float:
-        padded = "^" * (ORDER - 1) + word + "$"
-        total = 0.0
-        for i in range(len(word) + 1):
-            gram = padded[i:i + ORDER]
-            value = seen.get(gram)
-            total += contexts.get(gram[:-1], 0.0) if value is None else value
-        return total
-
-    def score(text: str | None) -> float:
+def _codes(characters: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit code for each ``size`` characters in a row."""
+    n = max(len(characters) - size + 1, 0)
+    code = np.zeros(n, np.uint64)
+    for k in range(size):
+        code = code * np.uint64(6364136223846793005) + characters[k:k + n]
+    return code
+
+
+def _characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+
+
+class Scorer:
+    """Log-ratios of words and documents, from the tables of ``log_ratios`` as sorted arrays."""
+
+    def __init__(self, seen: dict[str, float], contexts: dict[str, float]):
+        self.tables = []
+        for size, table in ((ORDER, seen), (ORDER - 1, contexts)):
+            codes = _codes(_characters("".join(table)), size)[::size]
+            order = np.argsort(codes)
+            self.tables.append((codes[order], np.fromiter(table.values(), np.float32, len(table))[order]))
+        self.known: dict[str, float] = {}
+
+    def words(self, words: list[str]) -> np.ndarray:
+        """The sum of the log-ratios of each word's n-grams."""
+        sizes = np.array([len(w) + 1 for w in words])
+        text = _characters("".join(["^" * (ORDER - 1) + w + "$" for w in words]))
+        first = np.cumsum(sizes) - sizes  # of each word's n-grams; its padding shifts them in the text
+        at = np.arange(sizes.sum()) + np.repeat(np.arange(len(words)) * (ORDER - 1), sizes)
+        values = np.zeros(len(at))
+        for size, (codes, ratios) in zip((ORDER - 1, ORDER), reversed(self.tables), strict=True):
+            if len(codes):
+                wanted = _codes(text, size)[at]
+                place = np.minimum(np.searchsorted(codes, wanted), len(codes) - 1)
+                values = np.where(codes[place] == wanted, ratios[place], values)
+        return np.add.reduceat(values, first)
+
+    def score(self, text: str | None) -> float:
+        """The highest log-ratio per character of any passage; 0 without words."""
         words = WORD.findall((text or "").lower())
         if not words:
             return 0.0
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in set(words).difference(known):
-            known[word] = word_score(word)
+        new = list(set(words).difference(self.known))
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known, new = {}, list(set(words))
+        if new:
+            self.known.update(zip(new, self.words(new).tolist(), strict=True))
         window = np.ones(min(PASSAGE, len(words)))
-        ratio = np.convolve([known[w] for w in words], window, "valid")
+        ratio = np.convolve([self.known[w] for w in words], window, "valid")
         return float((ratio / np.convolve([len(w) + 1 for w in words], window, "valid")).max())
-    return score
 
 
 def fit_curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -169,12 +196,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     learnt = broadcast_if_few(settled(learnt), 4_000_000)
     same = F.col("doc_id") == F.col("labelled")
     grams = _bounded(settled(gram_counts(rows.where(fold(F.col("doc_id")) > 1).join(learnt, same).select("text", "toxic"))))
-    model = docs.sparkSession.sparkContext.broadcast(log_ratios(grams))
+    model = docs.sparkSession.sparkContext.broadcast(Scorer(*log_ratios(grams)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = _score_words(*model.value)
         for batch in batches:
-            ratios = pa.array([score(t.as_py()) for t in batch.column("text")], pa.float64())
+            ratios = pa.array([model.value.score(t.as_py()) for t in batch.column("text")], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ratios], ["doc_id", "log_ratio"])
     scored = settled(rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, log_ratio double"))
     tally = (scored.where(fold(F.col("doc_id")) == 1).join(learnt, same)
