@@ -84,7 +84,7 @@ def _links(max_bits: int):
             while len(left):
                 here = ahead.pop() if ahead else int(left[0])
                 left = left[left != here]
-                near = np.bitwise_count(left ^ here) <= max_bits
+                near = np.bitwise_count((left ^ here).view(np.uint64)) <= max_bits  # signed numbers count without their sign
                 pairs += [{"a": here, "b": int(x)} for x in left[near]]
                 ahead += left[near].tolist()
                 left = left[~near]
