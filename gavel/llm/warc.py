@@ -24,8 +24,8 @@ from gavel.llm.exact import FEW, frequent_keys, group_copies, numbered, one_of_r
 
 CRLF = "\r\n"
 VERSION = "WARC/1.1"
-#: Ends a record and begins the next. Where a page holds these characters itself, its body is sent in
-#: HTTP chunks that part them.
+#: Ends a record and begins the next. Where a page holds the version itself, its body is sent in HTTP
+#: chunks that part the version, so these characters stand nowhere else.
 BETWEEN = f"{CRLF}{CRLF}{VERSION}{CRLF}"
 #: Captures in a range of the index, about, and keys sampled for each range.
 RANGE, SAMPLED = 100_000, 10
@@ -45,14 +45,14 @@ def payload_digest(payload: Column) -> Column:
 
 
 def _chunked(payload: Column) -> Column:
-    parts = F.split(payload, r"(?<=\r\n\r\nWARC)(?=/1\.1\r\n)", -1)
+    parts = F.split(payload, r"(?<=WARC)(?=/1\.1)", -1)
     sized = F.transform(parts, lambda p: F.concat(F.hex(F.octet_length(p)), F.lit(CRLF), p, F.lit(CRLF)))
     return F.concat(F.array_join(sized, ""), F.lit(f"0{CRLF}{CRLF}"))
 
 
 def _record(crawled_at: str) -> Column:
     """The record of a row with ``page_id``, ``url``, ``payload``, ``digest`` and ``refers_to``, but for its last two line ends."""
-    chunk = F.col("payload").contains(BETWEEN)
+    chunk = F.col("payload").contains(VERSION)
     revisit = F.col("revisit")
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{CRLF}Content-Type: text/html; charset=utf-8{CRLF}"),
                     F.when(chunk, F.lit("Transfer-Encoding: chunked")).otherwise(
