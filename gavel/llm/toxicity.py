@@ -28,7 +28,7 @@ ORDER, DISCOUNT, PASSAGE = 5, 0.75, 3
 #: At most this many different n-grams make up the model; the rarest go first.
 MOST_GRAMS = 500_000
 #: Word scores that a process remembers.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 FOLDS = 5
 WORD = re.compile(r"[^\W\d_]+")
 
