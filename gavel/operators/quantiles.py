@@ -1,14 +1,13 @@
 """Exact, linearly interpolated quantiles that never hold a hot group in one task.
 
-Spark's ``percentile`` aggregate merges all values of a group in one task. That
-is fine for a group of bounded size, but one auction house or artist may hold
-a large share of all lots. So groups are split by size:
+Equal values are counted before anything else, so a value that most rows share is one
+row from then on. What is left of a group is its different values:
 
-* groups with at most ``hot_rows`` values use the ``percentile`` aggregate;
-* larger groups are range-partitioned on (group, value) across the cluster,
-  every value gets its global position, and only the one or two rows at each
-  wanted position are picked out by an equi-join on the position. No task sees
-  more than its own range of values, however large a group is.
+* groups with at most ``hot_rows`` different values use the ``percentile`` aggregate,
+  weighted by the counts;
+* larger groups are range-partitioned on (group, value) across the cluster, where each
+  value covers a stretch of positions, and only the one or two values at each wanted
+  position are picked out. No task sees more than its own range of values.
 
 Quantile q at p of n sorted values x0..x(n-1): h = p * (n - 1),
 q = x[floor h] + (h - floor h) * (x[ceil h] - x[floor h]).
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gavel.operators.ranking import global_positions
 
-# Largest group whose values one task may merge in memory (read at call time).
+# Most different values of a group that one task may merge in memory (read at call time).
 HOT_ROWS = 1_000_000
 
 
@@ -32,9 +31,9 @@ def _valid(c: Column) -> Column:
 
 
 def _by_position(vals: DataFrame, keys: list[str], ps: Sequence[float], names: list[str]) -> DataFrame:
-    """Quantiles of hot groups from global positions of the sorted (group, value) pairs."""
-    ranked = global_positions(vals, [*keys, "_v"], "_pos")
-    stats = ranked.groupBy(*keys).agg(F.min("_pos").alias("_start"), F.count("*").alias("_n"))
+    """Quantiles of hot groups from the stretches of positions that their sorted values cover."""
+    ranked = global_positions(vals, [*keys, "_v"], "_pos", weight="_n")
+    stats = ranked.groupBy(*keys).agg(F.min("_pos").alias("_start"), F.sum("_n").alias("_n"))
     wanted = []
     for i, p in enumerate(ps):
         h = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
@@ -46,8 +45,10 @@ def _by_position(vals: DataFrame, keys: list[str], ps: Sequence[float], names: l
     need = wanted[0]
     for w in wanted[1:]:
         need = need.unionByName(w)
-    # Positions are unique, so this join has no hot key whatever the groups are.
-    picked = need.join(ranked.select("_pos", "_v"), "_pos", "inner")
+    # Few groups can be hot, so the wanted positions are few and every task gets them all.
+    have = ranked.select(*keys, "_v", F.col("_pos").alias("_from"), (F.col("_pos") + F.col("_n")).alias("_to"))
+    inside = (F.col("_pos") >= F.col("_from")) & (F.col("_pos") < F.col("_to"))
+    picked = have.join(F.broadcast(need.drop(*keys)), inside, "inner")
     per_p = picked.groupBy(*keys, "_i").agg(
         F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_hi"),
@@ -73,13 +74,14 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value, ps: Sequence[fl
     vals = df.select(*keys, v.alias("_v")).filter(_valid(F.col("_v")))
     for k in keys:
         vals = vals.filter(F.col(k).isNotNull())
+    vals = vals.groupBy(*keys, "_v").agg(F.count("*").alias("_n"))
 
     def merged(part: DataFrame) -> DataFrame:
-        pct = F.percentile("_v", F.array(*[F.lit(float(p)) for p in ps]))
+        pct = F.percentile("_v", F.array(*[F.lit(float(p)) for p in ps]), F.col("_n"))
         out = part.groupBy(*keys).agg(pct.alias("_qs"))
         return out.select(*keys, *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)])
 
-    counts = vals.groupBy(*keys).agg(F.count("*").alias("_n"))
+    counts = vals.groupBy(*keys).agg(F.count("*").alias("_n"))  # different values
     hot = counts.filter(F.col("_n") > hot_rows).select(*keys)
     # At most (rows / hot_rows) groups can be hot, so this list has a proven bound.
     hot_keys = hot.collect()

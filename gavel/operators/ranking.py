@@ -9,7 +9,7 @@ its partition offset plus its index within the partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.session import checkpoint_dir
@@ -18,9 +18,11 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def global_positions(df: DataFrame, order: list, name: str = "position",
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, weight: str | None = None) -> DataFrame:
     """Adds ``name``: 0-based position of each row in the total order ``order``.
 
+    With ``weight``, each row stands for that many, and its position is that of the first.
+
     ``order`` must be a total order (end it with a unique key) so that the
     result does not depend on partitioning.
     """
@@ -33,8 +35,12 @@ def global_positions(df: DataFrame, order: list, name: str = "position",
         "_pid": F.spark_partition_id(),
         "_local": F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)),
     })
-    # One count per partition: bounded by the partition count, never by the rows.
-    counts = sorted((r["_pid"], r["_n"]) for r in indexed.groupBy("_pid").agg(F.count("*").alias("_n")).collect())
+    if weight:  # running totals within each of the sorted ranges
+        before = Window.partitionBy("_pid").orderBy("_local").rowsBetween(Window.unboundedPreceding, -1)
+        indexed = indexed.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
+    # One total per partition: bounded by the partition count, never by the rows.
+    size = F.sum(weight) if weight else F.count("*")
+    counts = sorted((r["_pid"], r["_total"]) for r in indexed.groupBy("_pid").agg(size.alias("_total")).collect())
     running, rows = 0, []
     for pid, cnt in counts:
         rows.append((pid, running))

@@ -6,6 +6,6 @@ lots AS (
               THEN CAST(try_strptime(substr(a.date_of_auction, 1, 10), '%Y-%m-%d') AS DATE) END AS sale_date
   FROM b JOIN a ON a.auction_id = b.auction_id),
 c AS (SELECT *, row_number() OVER (PARTITION BY artwork_id ORDER BY sale_date, auction_id, bid_data_id) AS rn
-      FROM lots WHERE sale_date IS NOT NULL AND final_price > 0)
+      FROM lots WHERE artwork_id IS NOT NULL AND sale_date IS NOT NULL AND final_price > 0)
 SELECT artwork_id, auction_id, bid_data_id, sale_date, final_price, ln(1 + final_price) AS y_true
 FROM c WHERE rn = 1

@@ -19,7 +19,7 @@ q AS (SELECT quantile_cont(c, [0.01, 0.99]) qc, quantile_cont(bids, [0.01, 0.99]
 s AS (
   SELECT m.auction_house_id, round_even(100.0 * (
       0.30 * coalesce(CASE WHEN qc[2] <= qc[1] THEN 0.0 WHEN c IS NULL THEN NULL ELSE (least(greatest(c, qc[1]), qc[2]) - qc[1]) / (qc[2] - qc[1]) END, 0.0)
-    + 0.25 * CASE WHEN qb[2] <= qb[1] THEN 0.0 WHEN bids IS NULL THEN NULL ELSE (least(greatest(bids, qb[1]), qb[2]) - qb[1]) / (qb[2] - qb[1]) END
+    + 0.25 * CASE WHEN bids IS NULL THEN NULL WHEN qb[2] <= qb[1] THEN 0.0 ELSE (least(greatest(bids, qb[1]), qb[2]) - qb[1]) / (qb[2] - qb[1]) END
     + 0.25 * CASE WHEN qp[2] <= qp[1] THEN 0.0 ELSE (least(greatest(p, qp[1]), qp[2]) - qp[1]) / (qp[2] - qp[1]) END
     + 0.20 * CASE WHEN qd[2] <= qd[1] THEN 0.0 ELSE (least(greatest(d, qd[1]), qd[2]) - qd[1]) / (qd[2] - qd[1]) END
   ) * 100, 0) / 100 AS auction_house_score FROM m, q)

@@ -34,7 +34,7 @@ n AS (
   SELECT m.*,
     coalesce(CASE WHEN qc[1] IS NULL OR qc[2] <= qc[1] THEN 0.0 WHEN clearance_rate IS NULL THEN NULL
                   ELSE (least(greatest(clearance_rate, qc[1]), qc[2]) - qc[1]) / (qc[2] - qc[1]) END, 0.0) AS wc,
-    CASE WHEN qb[1] IS NULL OR qb[2] <= qb[1] THEN 0.0 WHEN avg_bids IS NULL THEN NULL
+    CASE WHEN avg_bids IS NULL THEN NULL WHEN qb[1] IS NULL OR qb[2] <= qb[1] THEN 0.0
          ELSE (least(greatest(avg_bids, qb[1]), qb[2]) - qb[1]) / (qb[2] - qb[1]) END AS wb,
     CASE WHEN qp[1] IS NULL OR qp[2] <= qp[1] THEN 0.0
          ELSE (least(greatest(median_premium, qp[1]), qp[2]) - qp[1]) / (qp[2] - qp[1]) END AS wp,

@@ -87,7 +87,8 @@ def house_scores(t: Mapping[str, DataFrame], year: int = 2025) -> DataFrame:
     clear_n = F.coalesce(wn["clearance_rate"], F.lit(0.0))
     raw = F.lit(100.0) * (F.lit(0.30) * clear_n + F.lit(0.25) * wn["avg_bids"]
                           + F.lit(0.25) * wn["median_premium"] + F.lit(0.20) * wn["depth_index"])
-    scored = m.withColumn("_raw", raw)
+    # Scaling gives 0 to every row when all houses agree, also to one without bid counts.
+    scored = m.withColumn("_raw", F.when(F.col("avg_bids").isNotNull(), raw))
     return scored.select(
         "auction_house_id", "lots_total", "lots_with_reserve", "lots_sold", "clearance_rate",
         "avg_bids", "median_premium", "depth_index",

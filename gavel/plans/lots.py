@@ -81,7 +81,7 @@ def price_targets(t: Mapping[str, DataFrame]) -> DataFrame:
 
 def first_sale_per_artwork(t: Mapping[str, DataFrame]) -> DataFrame:
     """Earliest dated, priced lot of each artwork (ties by auction id, then bid id)."""
-    cand = lot_table(t).filter(F.col("sale_date").isNotNull() & (F.col("final_price") > 0))
+    cand = lot_table(t).filter(F.col("artwork_id").isNotNull() & F.col("sale_date").isNotNull() & (F.col("final_price") > 0))
     order = F.struct("sale_date", "auction_id", "bid_data_id", "final_price")
     first = cand.groupBy("artwork_id").agg(F.min(order).alias("f"))
     return first.select("artwork_id", F.col("f.auction_id").alias("auction_id"),

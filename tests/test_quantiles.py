@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gavel.operators.quantiles import column_quantiles, grouped_quantiles
 from gavel.operators.ranking import next_in_chain
@@ -56,3 +57,10 @@ def test_next_in_chain_matches_lead(spark):
     out = next_in_chain(df, ["k"], [F.col("s").asc_nulls_last(), F.col("id")], "s", "nxt")
     got = {r["id"]: r["nxt"] for r in out.collect()}
     assert got == {"x1": 3, "x2": None, "x3": None, "y1": None, "z1": 5, "z2": None}
+
+
+def test_a_value_most_rows_share_is_counted_not_moved(spark):
+    rows = spark.range(20_000).select((F.col("id") % 2).alias("k"), F.when(F.col("id") % 10 < 9, 7.0).otherwise(F.col("id") * 1.0).alias("v"))
+    want = rows.groupBy("k").agg(F.percentile("v", F.array(F.lit(0.5), F.lit(0.95))).alias("q"))
+    got = {r["k"]: [r["q0"], r["q1"]] for r in grouped_quantiles(rows, ["k"], "v", [0.5, 0.95], hot_rows=50).collect()}
+    assert got == {r["k"]: r["q"] for r in want.collect()}
