@@ -4,10 +4,10 @@ Both jobs read Parquet files as they land in a folder, keep their progress and
 state in a checkpoint folder, and can be stopped and restarted at any point
 without losing or repeating rows.
 
-* ``dedup_bid_records``: passes each bid record once. Copies of a record are
-  exact, so they share ``recorded_at``; de-duplicating on (id, recorded_at)
-  under a watermark on ``recorded_at`` keeps only a bounded window of ids in
-  state, and the Parquet file sink commits each micro-batch exactly once.
+* ``dedup_bid_records``: passes each bid record once, however late it arrives.
+  Copies of a record are exact, so they share ``recorded_at``. The sink is
+  partitioned by capture day, and each micro-batch looks for its records only in
+  its own days there. A replayed batch rewrites its own folder.
 * ``house_quarter_stats``: joins the auction stream to the bid stream on
   ``auction_id`` (each side de-duplicated by id), then adds each micro-batch's
   per (house, quarter) totals to the previous result and writes the new result
@@ -22,6 +22,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gavel.functions import quarter_end, text_date
 from gavel.sources.tables import SCHEMAS
@@ -38,17 +39,6 @@ def _event_time():
     return F.col("recorded_at").cast("timestamp")
 
 
-def dedup_bid_records(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                      delay: str = "7 days", files_per_batch: int = 1) -> DataFrame:
-    """Run the de-duplicating ingest until the source is drained; returns the sink table."""
-    bids = read_stream(spark, "bid_data", source, files_per_batch).withColumn("_event", _event_time())
-    once = (bids.withWatermark("_event", delay).dropDuplicates(["bid_data_id", "_event"]).drop("_event"))
-    query = (once.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start(sink))
-    query.awaitTermination()
-    return spark.read.schema(SCHEMAS["bid_data"]).parquet(sink)
-
-
 def _latest_version(spark: SparkSession, folder: str, before: int) -> str | None:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -65,6 +55,31 @@ def _latest_version(spark: SparkSession, folder: str, before: int) -> str | None
     return None if best is None else os.path.join(folder, f"batch={best:09d}")
 
 
+def dedup_bid_records(spark: SparkSession, source: str, sink: str, checkpoint: str,
+                      files_per_batch: int = 1) -> DataFrame:
+    """Run the de-duplicating ingest until the source is drained; returns the sink table."""
+    schema = SCHEMAS["bid_data"]
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.dropDuplicates(["bid_data_id", "recorded_at"]).withColumn("day", F.to_date("recorded_at"))
+        if _latest_version(spark, sink, batch_id) is not None:
+            days = [r["day"] for r in new.select("day").distinct().collect()]
+            kept = (spark.read.schema(stored).parquet(sink).where(F.col("batch") < batch_id)
+                    .where(F.col("day").isin([d for d in days if d]) | F.col("day").isNull())
+                    .select(F.col("bid_data_id").alias("_id"), F.col("recorded_at").alias("_at")))
+            same = F.col("bid_data_id").eqNullSafe(F.col("_id")) & F.col("recorded_at").eqNullSafe(F.col("_at"))
+            new = new.join(kept, same, "left_anti")
+        new.write.mode("overwrite").partitionBy("day").parquet(os.path.join(sink, f"batch={batch_id:09d}"))
+
+    query = (read_stream(spark, "bid_data", source, files_per_batch).writeStream.foreachBatch(add_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    if _latest_version(spark, sink, 1 << 62) is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(stored).parquet(sink).select(*schema.names)
+
+
 RESULT_SCHEMA = "auction_house_id string, quarter_end date, lots long, total_price double"
 
 
