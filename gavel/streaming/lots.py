@@ -6,8 +6,8 @@ without losing or repeating rows.
 
 * ``dedup_bid_records``: passes each bid record once, however late it arrives.
   Copies of a record are exact, so they share ``recorded_at``. The sink is
-  partitioned by capture day, and each micro-batch looks for its records only in
-  its own days there. A replayed batch rewrites its own folder.
+  partitioned by capture month, and each micro-batch looks for its records only in
+  its own months there. A replayed batch rewrites its own folder.
 * ``house_quarter_stats``: joins the auction stream to the bid stream on
   ``auction_id`` (each side de-duplicated by id), then adds each micro-batch's
   per (house, quarter) totals to the previous result and writes the new result
@@ -59,18 +59,18 @@ def dedup_bid_records(spark: SparkSession, source: str, sink: str, checkpoint: s
                       files_per_batch: int = 1) -> DataFrame:
     """Run the de-duplicating ingest until the source is drained; returns the sink table."""
     schema = SCHEMAS["bid_data"]
-    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("month", T.DateType())])
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(["bid_data_id", "recorded_at"]).withColumn("day", F.to_date("recorded_at"))
+        new = batch.dropDuplicates(["bid_data_id", "recorded_at"]).withColumn("month", F.trunc("recorded_at", "month"))
         if _latest_version(spark, sink, batch_id) is not None:
-            days = [r["day"] for r in new.select("day").distinct().collect()]
+            months = [r["month"] for r in new.select("month").distinct().collect()]
             kept = (spark.read.schema(stored).parquet(sink).where(F.col("batch") < batch_id)
-                    .where(F.col("day").isin([d for d in days if d]) | F.col("day").isNull())
+                    .where(F.col("month").isin([m for m in months if m]) | F.col("month").isNull())
                     .select(F.col("bid_data_id").alias("_id"), F.col("recorded_at").alias("_at")))
             same = F.col("bid_data_id").eqNullSafe(F.col("_id")) & F.col("recorded_at").eqNullSafe(F.col("_at"))
             new = new.join(kept, same, "left_anti")
-        new.write.mode("overwrite").partitionBy("day").parquet(os.path.join(sink, f"batch={batch_id:09d}"))
+        new.write.mode("overwrite").partitionBy("month").parquet(os.path.join(sink, f"batch={batch_id:09d}"))
 
     query = (read_stream(spark, "bid_data", source, files_per_batch).writeStream.foreachBatch(add_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
