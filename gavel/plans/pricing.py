@@ -25,6 +25,7 @@ from gavel.operators.normalize import materialize
 from gavel.operators.ranking import global_positions, seeded_hash
 from gavel.plans import marts
 from gavel.plans.splits import temporal_split
+from gavel.session import run_dir
 
 LINEAR_NUMERIC = ["log_area", "age", "signed_flag", "reserve_gt0", "auction_house_score", "house_volatility",
                   "artist_score", "artist_volatility", "provenance_score", "provenance_volatility"]
@@ -37,6 +38,9 @@ TREE_CATEGORICAL = ["medium", "nationality", "season_q", "location"]
 
 # MLlib's deepest tree; the search's "unlimited" depth.
 DEEPEST = 30
+# Every leaf holds at least this share of the training rows, so a tree has at most
+# 200 leaves and the fitted model stays small however many sales there are.
+SMALLEST_LEAF = 0.005
 
 
 @dataclass
@@ -160,8 +164,8 @@ def tree_grid(kind: str) -> list[dict]:
 
 
 def _tree_estimator(kind: str, params: dict, seed: int, label: str = "y"):
-    common = dict(featuresCol="features", labelCol=label, maxBins=32, seed=seed, minInstancesPerNode=1,
-                  maxMemoryInMB=2048, cacheNodeIds=True, checkpointInterval=10)
+    common = dict(featuresCol="features", labelCol=label, maxBins=32, seed=seed,
+                  minWeightFractionPerNode=SMALLEST_LEAF, maxMemoryInMB=1024)
     if kind == "tree":
         return DecisionTreeRegressor(maxDepth=params["maxDepth"], **common)
     return RandomForestRegressor(numTrees=params["numTrees"], maxDepth=params["maxDepth"],
@@ -190,8 +194,9 @@ def run_tree_model(t: Mapping[str, DataFrame], out_dir: str | None, kind: str =
     sales = split_sales(mart, end_year, ["sale_date", "auction_id", "bid_data_id",
                                          F.col("dealer_id").asc_nulls_first()])
     grid = grid or tree_grid(kind)
-    search = tuning.search_estimator(sales.train, TREE_NUMERIC, TREE_CATEGORICAL, grid,
-                                     lambda p: _tree_estimator(kind, p, seed))
+    folder = out_dir or run_dir(spark, f"{kind}-search")
+    search = tuning.search_trees(sales.train, TREE_NUMERIC, TREE_CATEGORICAL, grid,
+                                 lambda p: _tree_estimator(kind, p, seed), os.path.join(folder, "search"))
     best = grid[search.best]
     prep = fit_preparation(sales.train, TREE_NUMERIC, TREE_CATEGORICAL)
     model = _tree_estimator(kind, best, seed).setPredictionCol("y_pred_log").fit(

@@ -4,9 +4,10 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from gavel.models import linear, neural, text
+from gavel.models import linear, neural, text, trees
 from gavel.models.preprocess import fit_preparation
 from gavel.models.tuning import fold_bounds
 from gavel.plans import valuations
@@ -142,3 +143,30 @@ def test_stack_recovers_planted_blend_and_interval(spark):
     assert run.q == pytest.approx(np.quantile(np.abs(test["y"] - test["y_pred_log"]), 0.8))
     vals = valuations.value_artworks(run.scored, run.q, 0.2, dt.datetime(2026, 1, 1)).toPandas()
     assert (vals["lower_bound"] <= vals["ensemble_value"]).all() and (vals["ensemble_value"] <= vals["upper_bound"]).all()
+
+
+def test_one_fitted_forest_scores_smaller_ones(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    rows = [(float(a), float(b), "uvw"[i % 3], float(np.sin(3 * a) + b * (i % 3)))
+            for i, (a, b) in enumerate(rng.normal(size=(900, 2)))]
+    df = spark.createDataFrame(rows, "a double, b double, c string, y double")
+    df = fit_preparation(df, ["a", "b"], ["c"]).model.transform(df)
+
+    def mae(model):
+        return model.transform(df).agg(F.avg(F.abs(F.col("y") - F.col("prediction")))).first()[0]
+
+    def fitted(estimator, name):
+        model = estimator.fit(df)
+        model.write().save(str(tmp_path / name))
+        return model, trees.saved_nodes(spark, str(tmp_path / name))
+
+    tree = dict(labelCol="y", minWeightFractionPerNode=0.01)
+    _, nodes = fitted(DecisionTreeRegressor(maxDepth=12, **tree), "tree")
+    grid = [{"maxDepth": d} for d in (1, 3, 12)]
+    own_fits = [mae(DecisionTreeRegressor(**tree, **c).fit(df)) for c in grid]
+    assert trees.grid_mae(df, nodes, grid) == pytest.approx(own_fits)
+
+    forest, nodes = fitted(RandomForestRegressor(numTrees=7, maxDepth=6, seed=1, **tree), "forest")
+    whole, first = trees.grid_mae(df, nodes, [{"numTrees": 7, "maxDepth": 6}, {"numTrees": 1, "maxDepth": 6}])
+    assert whole == pytest.approx(mae(forest))
+    assert first == pytest.approx(mae(forest.trees[0]))
