@@ -364,9 +364,12 @@ def publish_valuations(spark: SparkSession, root: str) -> DataFrame:
     return valuations.publish_valuations(load_tables(spark, root), _out(spark, "publish_valuations"))
 
 
-def valuation_run(spark: SparkSession, root: str) -> DataFrame:
-    """End-to-end run from raw tables to the published snapshot, resumable from its stages."""
-    return valuations.valuation_run(load_tables(spark, root), _out(spark, "valuation_run"))
+def valuation_run(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """End-to-end run from raw tables to the published snapshot.
+
+    A stopped run called again with the same ``run_id`` goes on after its last finished stage.
+    """
+    return valuations.valuation_run(load_tables(spark, root), run_dir(spark, "valuation_run", run_id))
 
 
 def upsert_valuations(spark: SparkSession, root: str) -> DataFrame:

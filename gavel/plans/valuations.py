@@ -15,6 +15,7 @@ complete version.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -208,7 +209,7 @@ def publish_valuations(t: Mapping[str, DataFrame], out_dir: str, seed: int = 42,
     run = fit_stack(stack, seed, alpha_level)
     run.model.write().overwrite().save(os.path.join(out_dir, "stack", "model"))
     report = {"model": "stack", "alpha": run.alpha, "l1_ratio": run.l1_ratio, "q": run.q,
-              "factor": float(__import__("math").exp(run.q)), "mean_abs": run.mean_abs, **run.metrics}
+              "factor": math.exp(run.q), "mean_abs": run.mean_abs, **run.metrics}
     report_frame(spark, [report]).write.mode("overwrite").json(os.path.join(out_dir, "stack", "report"))
     values = value_artworks(run.scored, run.q, alpha_level, fetched_at)
     return upsert_valuations(spark, os.path.join(out_dir, "snapshots"), values)
