@@ -7,10 +7,13 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
+from gavel import jobs
 from gavel.models import linear, neural, text, trees
 from gavel.models.preprocess import fit_preparation
 from gavel.models.tuning import fold_bounds
-from gavel.plans import valuations
+from gavel.plans import pricing, valuations
+from gavel.sources import load_tables
+from tests.conftest import data_root
 
 
 def _planted(spark, n=400, seed=3):
@@ -170,3 +173,12 @@ def test_one_fitted_forest_scores_smaller_ones(spark, tmp_path):
     whole, first = trees.grid_mae(df, nodes, [{"numTrees": 7, "maxDepth": 6}, {"numTrees": 1, "maxDepth": 6}])
     assert whole == pytest.approx(mae(forest))
     assert first == pytest.approx(mae(forest.trees[0]))
+
+
+def test_price_tree_beats_the_mean_of_training_sales(spark):
+    tables = load_tables(spark, data_root("sf0.001"))
+    run = pricing.run_tree_model(tables, None, grid=[{"maxDepth": 5}, {"maxDepth": 10}])
+    baseline = jobs.baseline_metrics(spark, data_root("sf0.001")).first()["mae_log"]
+    assert run.report["test_mae_log"] < 0.9 * baseline
+    assert run.predictions.filter("y_pred_log IS NULL OR isnan(y_pred_log)").isEmpty()
+    assert run.predictions.count() == run.predictions.select("bid_data_id", "dealer_id").distinct().count()
