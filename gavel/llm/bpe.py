@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+from gavel.llm.common import broadcast_object
+
 #: Pieces, and words, that a process remembers, and the longest worth it.
 REMEMBERED, LONGEST = 300_000, 64
 #: White space that a word can't be parted from: more than one in a row next to a space, or at either end.
@@ -138,7 +140,7 @@ class Codec:
 def _shared_codec(docs: DataFrame, path: str, pattern: str):
     """A broadcast Codec, so executors need no file; a process keeps it, and what it remembers, over its tasks."""
     ranks = read_ranks(path)
-    return docs.sparkSession.sparkContext.broadcast(Codec(ranks, merges(ranks), pattern))
+    return broadcast_object(docs.sparkSession, Codec(ranks, merges(ranks), pattern))
 
 
 #: Splits a text before merging: contractions, letters, digits and other signs with a space before them, white space.

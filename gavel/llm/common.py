@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pickle
+from typing import Any
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.session import checkpoint_dir
@@ -17,6 +21,21 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+class _WithItsClass:
+    """Pickles as the object it holds together with that object's class."""
+
+    def __init__(self, held: Any):
+        self.held = held
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.held),)
+
+
+def broadcast_object(spark: SparkSession, held: Any) -> Broadcast:
+    """Broadcast an object of a class of this package to executors that may have no copy of the package."""
+    return spark.sparkContext.broadcast(_WithItsClass(held))
+
+
 def broadcast_if_few(df: DataFrame, rows: int) -> DataFrame:
     """Mark ``df`` for broadcasting only if it has at most ``rows`` rows; otherwise the join shuffles.
 

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.llm.common import broadcast_object
+
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
@@ -188,7 +190,7 @@ def main_text(pages: DataFrame, model: Model, html_col: str = "html") -> DataFra
 
     A column named ``main_text`` is replaced.
     """
-    shared = pages.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast_object(pages.sparkSession, model)
 
     def run(html: pd.Series) -> pd.Series:
         return pd.Series([shared.value.text(h or "") for h in html], dtype=object)

@@ -3,14 +3,15 @@
 Each model predicts the next character of a word from the four before it. Counts of
 full n-grams belong to the class; below them both classes back off to the same
 continuation counts, so an expression that neither class has seen often weighs
-little. A passage of a few words is scored by the difference of the two
-log-likelihoods per character, and a document by its most toxic passage. A logistic
+little. A word is scored by the difference of its two log-likelihoods, and a document
+by the mean over its few most toxic words, so that its length doesn't matter. A logistic
 curve, fitted on labelled documents that the counts leave out, turns that into a
 probability.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from collections import Counter, defaultdict
@@ -22,9 +23,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gavel.llm.common import broadcast_if_few, settled
+from gavel.llm.common import broadcast_if_few, broadcast_object, settled
 
-ORDER, DISCOUNT, PASSAGE = 5, 0.75, 3
+ORDER, DISCOUNT = 5, 0.75
+#: Words that decide a document's score.
+DECIDING = 4
 #: At most this many different n-grams make up the model; the rarest go first.
 MOST_GRAMS = 500_000
 #: Word scores that a process remembers.
@@ -156,7 +159,7 @@ class Scorer:
         return np.add.reduceat(values, first)
 
     def score(self, text: str | None) -> float:
-        """The highest log-ratio per character of any passage; 0 without words."""
+        """The mean log-ratio of the DECIDING most toxic words; any that the text lacks count as 0."""
         words = WORD.findall((text or "").lower())
         if not words:
             return 0.0
@@ -165,9 +168,7 @@ class Scorer:
             self.known, new = {}, list(set(words))
         if new:
             self.known.update(zip(new, self.words(new).tolist(), strict=True))
-        window = np.ones(min(PASSAGE, len(words)))
-        ratio = np.convolve([self.known[w] for w in words], window, "valid")
-        return float((ratio / np.convolve([len(w) + 1 for w in words], window, "valid")).max())
+        return sum(heapq.nlargest(DECIDING, [self.known[w] for w in words])) / DECIDING
 
 
 def fit_curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -196,7 +197,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     learnt = broadcast_if_few(settled(learnt), 4_000_000)
     same = F.col("doc_id") == F.col("labelled")
     grams = _bounded(settled(gram_counts(rows.where(fold(F.col("doc_id")) > 1).join(learnt, same).select("text", "toxic"))))
-    model = docs.sparkSession.sparkContext.broadcast(Scorer(*log_ratios(grams)))
+    model = broadcast_object(docs.sparkSession, Scorer(*log_ratios(grams)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
