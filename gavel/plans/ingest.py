@@ -14,21 +14,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.functions import text_date
-from gavel.sources.tables import conform
+from gavel.sources.records import read_records
+from gavel.sources.tables import SCHEMAS, conform
 
 LOT_COLUMNS = ["bid_data_id", "auction_id", "auction_house_id", "artwork_id", "artist_id", "sale_date",
                "number_of_bids", "reserve_price", "final_price", "recorded_at"]
 
 
-def read_checked(spark: SparkSession, table: str, path: str) -> DataFrame:
-    """Read a Parquet table and conform it to its declared schema (fails on missing columns)."""
-    return conform(spark.read.parquet(path), table)
+def read_checked(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a table as Parquet, JSON Lines (``json``) or a JSON array file (``json_array``).
 
+    Fails on missing columns, and on values that are not of the declared type.
+    """
+    if fmt == "parquet":
+        return conform(spark.read.parquet(path), table)
+    found = spark.read.option("multiLine", fmt == "json_array").json(path).columns
+    missing = [c for c in SCHEMAS[table].names if c not in found]
+    if missing:
+        raise ValueError(f"table {table!r} lacks required columns: {', '.join(missing)}")
+    return read_records(spark, path, SCHEMAS[table], fmt)
 
-def ingest_lots(spark: SparkSession, auctions_path: str, bids_path: str, out_dir: str) -> DataFrame:
+
+def ingest_lots(spark: SparkSession, auctions_path: str, bids_path: str, out_dir: str,
+                fmt: str = "parquet") -> DataFrame:
     """Write the lot table and the quarantine under ``out_dir``; returns the lot table as written."""
-    auctions = read_checked(spark, "auctions", auctions_path).dropDuplicates(["auction_id"])
-    bids = read_checked(spark, "bid_data", bids_path).dropDuplicates(["bid_data_id"])
+    auctions = read_checked(spark, "auctions", auctions_path, fmt).dropDuplicates(["auction_id"])
+    bids = read_checked(spark, "bid_data", bids_path, fmt).dropDuplicates(["bid_data_id"])
     keys = auctions.select(F.col("auction_id").alias("_known"))
     tagged = bids.join(keys, bids["auction_id"] == keys["_known"], "left")
     reason = (F.when(F.col("auction_id").isNull(), F.lit("null auction_id"))

@@ -33,8 +33,10 @@ def score_tables(t: Mapping[str, DataFrame], year: int,
             ["inst_n", "sales_n", "bids_n", "prem_n", "dealer_strength", "mom_n", "cv_quarterly", "sales_3y",
              "loans_3y"], created_at),
         "gallery_scores": lambda: with_drivers(
-            dealers.gallery_scores(t, year),
-            ["dealer_id", "gallery_id", "gallery_name", "location", "gallery_score"],
+            dealers.gallery_scores(t, year)
+            .join(dealers.dealer_earnings_volatility(t, year).select("dealer_id", "volatility_score"), "dealer_id", "left")
+            .join(dealers.dealer_confidence(t), "dealer_id", "left"),
+            ["dealer_id", "gallery_id", "gallery_name", "location", "gallery_score", "volatility_score", "confidence"],
             ["roster_size", "shows_n", "latest_year_earning", "earnings_growth", "is_top_city"], created_at),
         "museum_scores": lambda: with_drivers(
             museums.museum_scores(t, year).join(

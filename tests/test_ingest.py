@@ -29,3 +29,15 @@ def test_ingest_fails_naming_missing_columns(spark, tmp_path):
     spark.createDataFrame([("X-1",)], "auction_id string").write.parquet(bad)
     with pytest.raises(ValueError, match="auction_house_id"):
         ingest.ingest_lots(spark, bad, bad, str(tmp_path / "out"))
+
+
+def test_ingest_reads_json_records(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    paths = {}
+    for table in ("auctions", "bid_data"):
+        paths[table] = str(tmp_path / table)
+        spark.read.parquet(os.path.join(root, f"{table}.parquet")).write.option("ignoreNullFields", False).json(paths[table])
+    lots = ingest.ingest_lots(spark, paths["auctions"], paths["bid_data"], str(tmp_path / "from_json"), "json")
+    same = ingest.ingest_lots(spark, os.path.join(root, "auctions.parquet"), os.path.join(root, "bid_data.parquet"),
+                              str(tmp_path / "from_parquet"))
+    assert lots.count() == same.count() > 0 and lots.exceptAll(same).isEmpty()

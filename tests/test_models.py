@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from gavel import jobs
 from gavel.models import linear, neural, text, trees
+from gavel.models.evaluate import price_errors
 from gavel.models.preprocess import fit_preparation
 from gavel.models.tuning import fold_bounds
 from gavel.plans import pricing, valuations
+from gavel.plans.dealers import dealer_confidence
 from gavel.sources import load_tables
 from tests.conftest import data_root
 
@@ -99,7 +101,7 @@ def test_network_beats_mean_on_planted_signal(spark):
     rows = [(f"r{i}", *map(float, x[i]), float(y[i])) for i in range(n)]
     df = spark.createDataFrame(rows, "bid_data_id string, a double, b double, c double, y double")
     train, valid = df.filter(F.col("bid_data_id") < "r9"), df.filter(F.col("bid_data_id") >= "r9")
-    fit = neural.train_network(train, valid, ["a", "b", "c"], max_epochs=60, patience=10, partitions=4)
+    fit = neural.train_network(train, valid, ["a", "b", "c"], max_epochs=60, patience=10, rows_per_replica=300)
     pred = neural.predict(fit, valid, ["bid_data_id", "y"]).toPandas()
     mae = np.mean(np.abs(pred["y"] - pred["y_pred_log"]))
     base = np.mean(np.abs(pred["y"] - train.toPandas()["y"].mean()))
@@ -182,3 +184,19 @@ def test_price_tree_beats_the_mean_of_training_sales(spark):
     assert run.report["test_mae_log"] < 0.9 * baseline
     assert run.predictions.filter("y_pred_log IS NULL OR isnan(y_pred_log)").isEmpty()
     assert run.predictions.count() == run.predictions.select("bid_data_id", "dealer_id").distinct().count()
+
+
+def test_price_errors(spark):
+    true, pred = np.array([10.0, 20.0, 60.0]), np.array([12.0, 20.0, 50.0])
+    rows = spark.createDataFrame(list(zip(np.log1p(true).tolist(), np.log1p(pred).tolist())), "y double, pred double")
+    got = price_errors(rows)
+    assert got["mae_price"] == pytest.approx(4)
+    assert got["r2_price"] == pytest.approx(1 - ((true - pred) ** 2).sum() / ((true - true.mean()) ** 2).sum())
+
+
+def test_dealer_confidence(spark):
+    tables = {"dealers": spark.createDataFrame([("a", "G"), ("b", "G"), ("c", None)], "dealer_id string, gallery_id string"),
+              "earnings": spark.createDataFrame([(str(y), "a", y) for y in range(2018, 2025)] + [("x", "b", 2024)],
+                                                "earnings_id string, dealer_id string, year long")}
+    got = {r.dealer_id: r.confidence for r in dealer_confidence(tables).collect()}
+    assert got == pytest.approx({"a": 0.7, "b": 0.3, "c": 0.0})
