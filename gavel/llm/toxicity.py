@@ -3,15 +3,16 @@
 Each model predicts the next character of a word from the four before it. Counts of
 full n-grams belong to the class; below them both classes back off to the same
 continuation counts, so an expression that neither class has seen often weighs
-little. A word is scored by the difference of its two log-likelihoods, and a document
-by the mean over its few most toxic words, so that its length doesn't matter. A logistic
-curve, fitted on labelled documents that the counts leave out, turns that into a
-probability.
+little. A document is scored by the difference of its two log-likelihoods, over all its
+words. Toxic texts are mostly ordinary words, so there a word comes from the toxic model
+only now and then, and else from the ordinary one. The difference is taken per character,
+and also by the root of the number of words, as chance differences add up to that. A
+logistic curve over both, fitted on labelled documents that the counts leave out, turns
+them into a probability.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 from collections import Counter, defaultdict
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from gavel.llm.common import broadcast_if_few, broadcast_object, settled
 
 ORDER, DISCOUNT = 5, 0.75
-#: Words that decide a document's score.
-DECIDING = 4
+#: Share of a toxic text's words that come from the toxic model.
+SHARE = 0.01
 #: At most this many different n-grams make up the model; the rarest go first.
 MOST_GRAMS = 500_000
 #: Word scores that a process remembers.
@@ -158,33 +159,44 @@ class Scorer:
                 values = np.where(codes[place] == wanted, ratios[place], values)
         return np.add.reduceat(values, first)
 
-    def score(self, text: str | None) -> float:
-        """The mean log-ratio of the DECIDING most toxic words; any that the text lacks count as 0."""
+    def score(self, text: str | None) -> tuple[float, float]:
+        """Log-ratio of the whole text for each character, and for the root of its number of words; 0 without words."""
         words = WORD.findall((text or "").lower())
         if not words:
-            return 0.0
+            return 0.0, 0.0
         new = list(set(words).difference(self.known))
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, list(set(words))
         if new:
-            self.known.update(zip(new, self.words(new).tolist(), strict=True))
-        return sum(heapq.nlargest(DECIDING, [self.known[w] for w in words])) / DECIDING
+            mixed = np.logaddexp(math.log(1 - SHARE), math.log(SHARE) + self.words(new))
+            self.known.update(zip(new, mixed.tolist(), strict=True))
+        total = math.fsum(self.known[w] for w in words)
+        return total / (sum(map(len, words)) + len(words)), total / math.sqrt(len(words))
 
 
-def fit_curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve by Newton steps; a light penalty keeps separable data finite."""
-    design = np.stack([values, np.ones_like(values)], 1)
-    curve, penalty = np.zeros(2), np.diag([1e-2, 1e-4])
+def fit_curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[list[float], float]:
+    """Slopes and offset of a logistic curve by Newton steps; a light penalty keeps separable data finite.
+
+    ``values`` has a column for each input.
+    """
+    if not len(values):
+        return [0.0] * values.shape[1], 0.0
+    middle = np.average(values, axis=0, weights=weights)
+    spread = np.sqrt(np.average((values - middle) ** 2, axis=0, weights=weights))
+    spread[spread == 0] = 1
+    design = np.column_stack([(values - middle) / spread, np.ones(len(values))])
+    curve, penalty = np.zeros(design.shape[1]), np.diag([1e-2] * values.shape[1] + [1e-4])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ curve, -30, 30)))
         slope = design.T @ (weights * (labels - p)) - penalty @ curve
         bend = (design * (weights * p * (1 - p))[:, None]).T @ design + penalty
         curve = curve + np.linalg.solve(bend, slope)
-    return float(curve[0]), float(curve[1])
+    slopes = curve[:-1] / spread
+    return slopes.tolist(), float(curve[-1] - slopes @ middle)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` (0 to 1), ``predicted`` and ``log_ratio`` for each row of ``docs``.
+    """``doc_id``, ``held_out``, ``score`` (0 to 1), ``predicted`` and ``log_ratio`` (per character) for each row of ``docs``.
 
     ``labels`` has ``doc_id`` and ``toxic``; a document labelled both ways counts as toxic.
     Documents of fold 0 are held out: their labels are never read. Fold 1 fits the curve,
@@ -201,15 +213,16 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ratios = pa.array([model.value.score(t.as_py()) for t in batch.column("text")], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ratios], ["doc_id", "log_ratio"])
-    scored = settled(rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, log_ratio double"))
+            ratios = np.array([model.value.score(t.as_py()) for t in batch.column("text")], float).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, ratios.T.copy())], ["doc_id", "log_ratio", "by_root"])
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    scored = settled(rows.mapInArrow(run, f"doc_id {id_type}, log_ratio double, by_root double"))
     tally = (scored.where(fold(F.col("doc_id")) == 1).join(learnt, same)
-             .groupBy(F.round("log_ratio", 3).alias("x"), "toxic").count().toPandas())
+             .groupBy(F.round("log_ratio", 4).alias("x"), F.round("by_root", 2).alias("y"), "toxic").count().toPandas())
     held_out = (fold(F.col("doc_id")) == 0).alias("held_out")
     if not grams["toxic"].sum():
         return scored.select("doc_id", held_out, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), "log_ratio")
-    slope, offset = fit_curve(tally["x"].to_numpy(float), tally["toxic"].to_numpy(float), tally["count"].to_numpy(float))
-    score = 1 / (1 + F.exp(-(F.col("log_ratio") * slope + offset)))
+    slopes, offset = fit_curve(tally[["x", "y"]].to_numpy(float), tally["toxic"].to_numpy(float), tally["count"].to_numpy(float))
+    score = 1 / (1 + F.exp(-(F.col("log_ratio") * slopes[0] + F.col("by_root") * slopes[1] + offset)))
     return (scored.select("doc_id", held_out, score.alias("score"), "log_ratio")
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "log_ratio"))

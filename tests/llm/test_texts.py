@@ -62,6 +62,19 @@ def test_toxicity_of_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in rows) and len(rows) == 602
 
 
+def test_toxicity_of_short_and_very_long_texts(spark):
+    pick = random.Random(3)
+    plain = "river stone market evening letter window garden music winter road".split()
+    texts = [[pick.choice(plain) for _ in range(60)] for _ in range(600)]
+    for n in range(0, 600, 5):  # made-up insults of one stem
+        for at in pick.sample(range(60), 4):
+            texts[n][at] = "grubble" + pick.choice(["ro", "nix", "", "ta"])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    lone, long = ["grubblenix"], texts[0] + [pick.choice(plain) for _ in range(20_000)]
+    rows = toxicity.score_documents(frame(spark, [" ".join(t) for t in [*texts, lone, long, []]]), labels).collect()
+    assert [r.predicted for r in sorted(rows)[600:]] == [1, 0, 0]
+
+
 def test_toxicity_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.score for r in toxicity.score_documents(frame(spark, ["a b", None]), labels).collect()] == [0, 0]
