@@ -9,13 +9,16 @@ only now and then, and else from the ordinary one. The difference is taken per c
 and also by the root of the number of words, as chance differences add up to that. A
 logistic curve over both, fitted on labelled documents that the counts leave out, turns
 them into a probability.
+
+The models are one table of n-grams with their log-ratios. Executors get a copy of it if it
+is small; otherwise the words of the texts are joined to it, with the same result.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,14 +26,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from gavel.llm.common import broadcast_if_few, broadcast_object, settled
 
 ORDER, DISCOUNT = 5, 0.75
 #: Share of a toxic text's words that come from the toxic model.
 SHARE = 0.01
-#: At most this many different n-grams make up the model; the rarest go first.
-MOST_GRAMS = 500_000
+#: Up to this many rows of the n-gram table are copied to the executors; a larger one is joined.
+COPIED = 2_000_000
 #: Word scores that a process remembers.
 REMEMBERED = 400_000
 FOLDS = 5
@@ -53,72 +57,58 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["word", "ordinary", "toxic"])
 
 
+def _grams(word: Column) -> Column:
+    """The n-grams of a word, one for each character and its end."""
+    padded = F.concat(F.lit("^" * (ORDER - 1)), word, F.lit("$"))
+    return F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
+
+
 def gram_counts(labelled: DataFrame) -> DataFrame:
     """Character n-grams of the words of ``labelled`` (``text``, ``toxic`` 0 or 1) with their count in each class."""
     words = (labelled.mapInArrow(_count_words, "word string, ordinary long, toxic long").groupBy("word")
              .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
-    padded = F.concat(F.lit("^" * (ORDER - 1)), F.col("word"), F.lit("$"))
-    grams = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(padded, i, F.lit(ORDER)))
-    return (words.select(F.explode(grams).alias("gram"), "ordinary", "toxic").groupBy("gram")
+    return (words.select(F.explode(_grams(F.col("word"))).alias("gram"), "ordinary", "toxic").groupBy("gram")
             .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
 
 
-def _bounded(grams: DataFrame) -> pd.DataFrame:
-    """The n-grams for the model: all, or those frequent enough that at most MOST_GRAMS remain."""
-    total = F.col("ordinary") + F.col("toxic")
-    sizes = grams.groupBy(F.least(total, F.lit(10_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    room, least = MOST_GRAMS, 1
-    for n, count in sizes:
-        room -= count
-        if room < 0:
-            least = n + 1
-            break
-    return grams.where(total >= least).toPandas()
-
-
-class _Backoff:
-    """Continuation probabilities of characters, over both classes, from the longest context that was seen."""
-
-    def __init__(self, grams: list[str]):
-        self.levels, self.known = [], {}
-        shorter = Counter(g[1:] for g in grams)
-        while next(iter(shorter), ""):
-            contexts = defaultdict(lambda: [0, 0])
-            for gram, n in shorter.items():
-                contexts[gram[:-1]][0] += n
-                contexts[gram[:-1]][1] += 1
-            self.levels.append((shorter, contexts))
-            shorter = Counter(g[1:] for g in shorter)
-        self.uniform = 1 / (len(self.levels[-1][0]) + 1) if self.levels else 1.0
-
-    def __call__(self, gram: str, level: int = 0) -> float:
-        if level == len(self.levels):
-            return self.uniform
-        if gram not in self.known:
-            counts, contexts = self.levels[level]
-            lower = self(gram[1:], level + 1)
-            total, kinds = contexts.get(gram[:-1], (0, 0))
-            self.known[gram] = (max(counts[gram] - DISCOUNT, 0) + DISCOUNT * kinds * lower) / total if total else lower
-        return self.known[gram]
-
-
-def log_ratios(grams: pd.DataFrame) -> tuple[dict[str, float], dict[str, float]]:
-    """Toxic minus ordinary log-probability of each n-gram, and of any other n-gram after each context.
+def _shared(grams: DataFrame) -> DataFrame:
+    """``ending`` and ``shared``: the continuation probability, over both classes, of each n-gram without its first character."""
+    levels = [grams]
+    for size in range(ORDER - 1, 0, -1):
+        levels.append(levels[-1].groupBy(F.substring("gram", 2, size).alias("gram")).agg(F.count("*").alias("n")))
+    characters = levels.pop()
+    every = characters.agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+    lower = characters.crossJoin(F.broadcast(every)).select(
+        F.col("gram").alias("ending"),
+        ((F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") / (F.col("kinds") + 1)) / F.col("total")).alias("shared"))
+    for size, level in zip(range(2, ORDER), reversed(levels[1:]), strict=True):
+        context = Window.partitionBy(F.substring("gram", 1, size - 1))
+        counted = level.select("gram", "n", F.sum("n").over(context).alias("total"), F.count("*").over(context).alias("kinds"),
+                               F.substring("gram", 2, size - 1).alias("ending"))
+        lower = counted.join(lower, "ending").select(
+            F.col("gram").alias("ending"),
+            ((F.col("n") - DISCOUNT + DISCOUNT * F.col("kinds") * F.col("shared")) / F.col("total")).alias("shared"))
+    return lower
+
+
+def log_ratios(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``ratio``: toxic minus ordinary log-probability of each n-gram, and of any other n-gram after each context.
 
     After a context, n-grams that no class has seen differ only in the weight that each class
-    gives the shared backoff; its probabilities cancel out.
+    gives the shared backoff; its probabilities cancel out. Contexts are one character shorter.
     """
-    backoff = _Backoff(grams["gram"].tolist())
-    contexts = grams.assign(gram=grams["gram"].str[:-1], o=grams["ordinary"] > 0, t=grams["toxic"] > 0).groupby("gram").sum()
-    weights = {c: ((o, DISCOUNT * ko / o if o else 1.0), (t, DISCOUNT * kt / t if t else 1.0))
-               for c, o, t, ko, kt in contexts[["ordinary", "toxic", "o", "t"]].itertuples(name=None)}
-    seen = {}
-    for gram, *counts in grams[["gram", "ordinary", "toxic"]].itertuples(index=False, name=None):
-        shared = backoff(gram[1:])
-        ordinary, toxic = ((max(n - DISCOUNT, 0) / total if total else 0) + weight * shared
-                           for n, (total, weight) in zip(counts, weights[gram[:-1]], strict=True))
-        seen[gram] = math.log(toxic) - math.log(ordinary)
-    return seen, {c: math.log(t[1]) - math.log(o[1]) for c, (o, t) in weights.items()}
+    context = F.substring("gram", 1, ORDER - 1)
+    within = Window.partitionBy(context)
+    table = grams.select("gram", context.alias("context"), F.substring("gram", 2, ORDER - 1).alias("ending"), *[
+        column for c in ("ordinary", "toxic") for column in (
+            F.coalesce(F.try_divide(F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)), F.sum(c).over(within)), F.lit(0.0)).alias(c),
+            F.coalesce(F.try_divide(DISCOUNT * F.count_if(F.col(c) > 0).over(within), F.sum(c).over(within)), F.lit(1.0))
+            .alias(f"{c}_rest"))])
+    ordinary, toxic = (F.col(c) + F.col(f"{c}_rest") * F.col("shared") for c in ("ordinary", "toxic"))
+    seen = table.join(_shared(grams), "ending").select("gram", (F.log(toxic) - F.log(ordinary)).alias("ratio"))
+    others = table.groupBy(F.col("context").alias("gram")).agg(
+        (F.log(F.first("toxic_rest")) - F.log(F.first("ordinary_rest"))).alias("ratio"))
+    return seen.union(others)
 
 
 def _codes(characters: np.ndarray, size: int) -> np.ndarray:
@@ -135,14 +125,15 @@ def _characters(text: str) -> np.ndarray:
 
 
 class Scorer:
-    """Log-ratios of words and documents, from the tables of ``log_ratios`` as sorted arrays."""
+    """Log-ratios of words and documents, from the table of ``log_ratios`` as sorted arrays."""
 
-    def __init__(self, seen: dict[str, float], contexts: dict[str, float]):
+    def __init__(self, ratios: pd.DataFrame):
         self.tables = []
-        for size, table in ((ORDER, seen), (ORDER - 1, contexts)):
-            codes = _codes(_characters("".join(table)), size)[::size]
+        for size in (ORDER, ORDER - 1):
+            table = ratios[ratios["gram"].str.len() == size]
+            codes = _codes(_characters("".join(table["gram"])), size)[::size]
             order = np.argsort(codes)
-            self.tables.append((codes[order], np.fromiter(table.values(), np.float32, len(table))[order]))
+            self.tables.append((codes[order], table["ratio"].to_numpy(np.float32)[order]))
         self.known: dict[str, float] = {}
 
     def words(self, words: list[str]) -> np.ndarray:
@@ -195,6 +186,44 @@ def fit_curve(values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tu
     return slopes.tolist(), float(curve[-1] - slopes @ middle)
 
 
+def _score_with_copies(rows: DataFrame, ratios: DataFrame) -> DataFrame:
+    """``doc_id``, ``log_ratio`` and ``by_root`` of each row, by a copy of the table in each process."""
+    model = broadcast_object(rows.sparkSession, Scorer(ratios.toPandas()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.array([model.value.score(t.as_py()) for t in batch.column("text")], float).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, found.T.copy())], ["doc_id", "log_ratio", "by_root"])
+    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, log_ratio double, by_root double")
+
+
+def _words_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for digest, text in zip(batch.column("digest"), batch.column("text"), strict=True):
+            counts = Counter(WORD.findall((text.as_py() or "").lower()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([digest.as_py()] * len(counts), pa.string()), pa.array(list(counts), pa.string()),
+                 pa.array(list(counts.values()), pa.int64())], ["digest", "word", "n"])
+
+
+def _score_with_joins(rows: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The same as ``_score_with_copies`` for a table of any size. Equal texts are scored once."""
+    rows = rows.withColumn("digest", F.md5(F.col("text").cast("binary")))
+    held = settled(rows.select("digest", "text").mapInArrow(_words_of_texts, "digest string, word string, n long").distinct())
+    grams = (held.select("word").distinct().select("word", F.explode(_grams(F.col("word"))).alias("gram"))
+             .withColumn("context", F.substring("gram", 1, ORDER - 1)))
+    others = ratios.select(F.col("gram").alias("context"), F.col("ratio").alias("other"))
+    words = (grams.join(ratios, "gram", "left").join(others, "context", "left")
+             .groupBy("word").agg(F.sum(F.coalesce("ratio", "other", F.lit(0.0))).alias("ratio")))
+    ordinary, toxic = F.lit(math.log(1 - SHARE)), F.col("ratio") + math.log(SHARE)
+    mixed = F.greatest(ordinary, toxic) + F.log1p(F.exp(-F.abs(ordinary - toxic)))
+    texts = held.join(words, "word").groupBy("digest").agg(
+        F.sum(F.col("n") * mixed).alias("total"), F.sum("n").alias("words"), F.sum(F.col("n") * (F.length("word") + 1)).alias("size"))
+    return rows.select("doc_id", "digest").join(texts, "digest", "left").select(
+        "doc_id", F.coalesce(F.col("total") / F.col("size"), F.lit(0.0)).alias("log_ratio"),
+        F.coalesce(F.col("total") / F.sqrt("words"), F.lit(0.0)).alias("by_root"))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` (0 to 1), ``predicted`` and ``log_ratio`` (per character) for each row of ``docs``.
 
@@ -208,19 +237,13 @@ def score_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
               .groupBy(F.col("doc_id").alias("labelled")).agg(F.max("toxic").cast("int").alias("toxic")))
     learnt = broadcast_if_few(settled(learnt), 4_000_000)
     same = F.col("doc_id") == F.col("labelled")
-    grams = _bounded(settled(gram_counts(rows.where(fold(F.col("doc_id")) > 1).join(learnt, same).select("text", "toxic"))))
-    model = broadcast_object(docs.sparkSession, Scorer(*log_ratios(grams)))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ratios = np.array([model.value.score(t.as_py()) for t in batch.column("text")], float).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, ratios.T.copy())], ["doc_id", "log_ratio", "by_root"])
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    scored = settled(rows.mapInArrow(run, f"doc_id {id_type}, log_ratio double, by_root double"))
+    grams = settled(gram_counts(rows.where(fold(F.col("doc_id")) > 1).join(learnt, same).select("text", "toxic")))
+    ratios = settled(log_ratios(grams))
+    scored = settled((_score_with_copies if ratios.count() <= COPIED else _score_with_joins)(rows, ratios))
     tally = (scored.where(fold(F.col("doc_id")) == 1).join(learnt, same)
              .groupBy(F.round("log_ratio", 4).alias("x"), F.round("by_root", 2).alias("y"), "toxic").count().toPandas())
     held_out = (fold(F.col("doc_id")) == 0).alias("held_out")
-    if not grams["toxic"].sum():
+    if grams.where("toxic > 0").isEmpty():
         return scored.select("doc_id", held_out, F.lit(0.0).alias("score"), F.lit(0).alias("predicted"), "log_ratio")
     slopes, offset = fit_curve(tally[["x", "y"]].to_numpy(float), tally["toxic"].to_numpy(float), tally["count"].to_numpy(float))
     score = 1 / (1 + F.exp(-(F.col("log_ratio") * slopes[0] + F.col("by_root") * slopes[1] + offset)))

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import tempfile
+import zlib
 
 import numpy as np
 import tiktoken
@@ -75,6 +76,29 @@ def test_toxicity_of_short_and_very_long_texts(spark):
     assert [r.predicted for r in sorted(rows)[600:]] == [1, 0, 0]
 
 
+def test_toxicity_model_keeps_rare_expressions(spark):
+    pick = random.Random(4)
+    texts = [" ".join("".join(chr(pick.randrange(0x4E00, 0x9F00)) for _ in range(4)) for _ in range(420)) for _ in range(600)]
+    learnt = next(i for i in range(0, 600, 5) if zlib.crc32(str(i).encode()) % 5 > 1)
+    texts[learnt] += " grubble"  # a made-up insult, seen once among more than 500,000 n-grams
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(600)], "doc_id long, toxic int")
+    rows = toxicity.score_documents(frame(spark, texts + ["grubble", "snaffle"]), labels).where("doc_id >= 600").collect()
+    insult, unknown = (r.log_ratio for r in sorted(rows))
+    assert insult > unknown + 0.01
+
+
+def test_toxicity_is_the_same_by_joins(spark, monkeypatch):
+    folder = data_root("sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    docs = docs.union(frame(spark, [None, "", "1 2", "one one two"])).union(docs.limit(3))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    copied = sorted(toxicity.score_documents(docs, labels).collect())
+    monkeypatch.setattr(toxicity, "COPIED", 0)
+    joined = sorted(toxicity.score_documents(docs, labels).collect())
+    assert [r.doc_id for r in copied] == [r.doc_id for r in joined]
+    assert np.allclose([[r.score, r.log_ratio] for r in copied], [[r.score, r.log_ratio] for r in joined], atol=1e-4)
+
+
 def test_toxicity_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r.score for r in toxicity.score_documents(frame(spark, ["a b", None]), labels).collect()] == [0, 0]
