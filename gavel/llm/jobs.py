@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm import bpe, exact, extraction, packing, pii, quality, secrets, simhash, toxicity, warc
+from gavel.llm.common import broadcast_if_few, settled
 from gavel.llm.layouts import labelled_pages
 from gavel.session import run_dir
 
@@ -41,9 +42,12 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Which training sequence does each piece of a document go to? Copies of a text never share one."""
-    docs = _read(spark, folder, "documents").withColumn("cluster", exact.text_digest(F.col("text")))
-    return packing.pack_documents(docs, cluster_col="cluster")
+    """Which training sequence does each piece of a document go to? Copies and near copies of a text never share one."""
+    docs = _read(spark, folder, "documents").withColumn("text_key", F.xxhash64("text"))
+    # Clusters depend on the text alone, so repeated and missing document ids do no harm.
+    found = simhash.near_copies(docs, id_col="text_key")
+    clusters = settled(found.groupBy(F.col("doc_id").alias("text_key")).agg(F.min("component_id").alias("cluster")))
+    return packing.pack_documents(docs.join(broadcast_if_few(clusters, 1_000_000), "text_key", "left"), cluster_col="cluster")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import re
 
-from gavel.llm import exact, packing, simhash
+from gavel.llm import exact, jobs, packing, simhash
 from gavel.llm.components import connected_components
 from tests.llm import brute
 
@@ -92,6 +92,16 @@ def test_every_character_is_packed_once(spark):
     assert max(r.n_chars for r in whole) <= 64 and sum(len(r.doc_ids) for r in whole) >= len(rows)
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    words = [f"word{n}" for n in range(400)]
+    near = next(t for n in range(400) for t in [" ".join(words[:n] + ["other"] + words[n + 1:])]
+                if 0 < (simhash.fingerprint(t) ^ simhash.fingerprint(" ".join(words))).bit_count() <= 2)
+    rows = [(1, " ".join(words)), (2, near), (2, "short")]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = jobs.packed_sequences(spark, str(tmp_path)).collect()
+    assert len(pieces) == 3 and len({p.sequence_id for p in pieces if p.end - p.start > 5}) == 2
+
+
 def test_empty_tables(spark):
     empty = table(spark, [(1, "x")]).limit(0)
     assert exact.copies(empty).count() == simhash.near_copies(empty).count() == packing.pack_documents(empty).count() == 0
