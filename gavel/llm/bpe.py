@@ -148,14 +148,18 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def encode(docs: DataFrame, path: str, text_col: str = "text", pattern: str = SPLIT) -> DataFrame:
-    """Add ``ids`` and ``offsets`` (pairs of character positions) to each row; a null text counts as empty."""
+    """Add ``ids`` and ``offsets`` (pairs of character positions) to each row; a null text counts as empty.
+
+    Columns that already have these names are replaced.
+    """
     codec = _shared_codec(docs, path, pattern)
 
     def run(texts: pd.Series) -> pd.DataFrame:
         ids = [codec.value.encode(t or "") for t in texts]
         return pd.DataFrame({"ids": [x.astype(int) for x in ids], "offsets": [codec.value.offsets(x).tolist() for x in ids]})
     coded = F.pandas_udf(run, "ids array<int>, offsets array<array<int>>")(F.col(f"`{text_col}`"))
-    return docs.withColumn("_coded", coded).select(*[f"`{c}`" for c in docs.columns], "_coded.*")
+    rest = [f"`{c}`" for c in docs.columns if c.lower() not in ("ids", "offsets")]
+    return docs.withColumn("_coded", coded).select(*rest, "_coded.*")
 
 
 def decode(rows: DataFrame, path: str, ids_col: str = "ids", pattern: str = SPLIT) -> DataFrame:

@@ -30,7 +30,9 @@ HIDDEN = frozenset("head script style template noscript title textarea select bu
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: An open element of the key is closed by a start tag of the value.
 CLOSED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
-             "th": {"td", "th", "tr"}, "head": {"body"}}
+             "th": {"td", "th", "tr"}, "button": BLOCKS, "select": BLOCKS}
+#: Whatever else comes in the head, a tag or text, ends it and starts the body.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Passed as an attribute by labelled pages: "1" for content, "0" for what is not, for the element and all below.
 LABEL = "data-main"
 NAMES = re.compile("[a-z]+")
@@ -45,6 +47,7 @@ class Page(HTMLParser):
         self.texts: list[tuple[int, str]] = []
         self.letters, self.links = [0], [0]
         self.open, self.buffer, self.hidden, self.anchors = [("", 0)], [], 0, 0
+        self.depth: dict[str, int] = defaultdict(int)  # open elements of each tag
         self.feed(html)
         self.close()
         self.end_text()
@@ -62,11 +65,14 @@ class Page(HTMLParser):
             self.texts.append((self.open[-1][1], text))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.leave()
         if tag in HIDDEN or tag in BLOCKS or tag in CLOSED_BY:
             while len(self.open) > 1 and tag in CLOSED_BY.get(self.open[-1][0], ()):
                 self.leave()
         if tag in HIDDEN:
             self.open.append((tag, self.open[-1][1]))
+            self.depth[tag] += 1
             self.hidden += 1
         elif tag in BLOCKS:
             self.end_text()
@@ -88,10 +94,13 @@ class Page(HTMLParser):
         self.letters.append(0)
         self.links.append(0)
         self.open.append((tag, len(self.parents) - 1))
+        self.depth[tag] += 1
 
     def leave(self) -> None:
         self.end_text()
-        self.hidden -= self.open.pop()[0] in HIDDEN
+        tag = self.open.pop()[0]
+        self.depth[tag] -= 1
+        self.hidden -= tag in HIDDEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a browser ignores the slash of <p/>
@@ -99,12 +108,14 @@ class Page(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
             self.anchors = 0
-        elif (tag in BLOCKS or tag in HIDDEN) and any(tag == name for name, _ in self.open):
+        elif self.depth.get(tag):
             while self.open[-1][0] != tag:
                 self.leave()
             self.leave()
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.leave()
         if not self.hidden:
             self.buffer.append(data)
             node, size = self.open[-1][1], len(data.strip())

@@ -1,7 +1,8 @@
 """The operators applied to a folder of tables; each job takes ``(spark, folder)``.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
-(doc_id, quality, toxic) and ``pages`` (page_id, url, html) as Parquet.
+(doc_id, quality, toxic), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
+embedding) as Parquet.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm import bpe, exact, extraction, packing, pii, quality, secrets, simhash, toxicity, warc
+from gavel.llm import bpe, exact, extraction, histogram_packing, packing, pii, quality, secrets, simhash, toxicity, warc, whitening
 from gavel.llm.common import broadcast_if_few, settled
 from gavel.llm.layouts import labelled_pages
 from gavel.session import run_dir
@@ -87,3 +88,17 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     """
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return bpe.round_trip(_read(spark, folder, "documents"), ranks)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where does each embedding lie on the four directions that embeddings differ in most, in equal units?"""
+    return whitening.whiten(_read(spark, folder, "embeddings"))
+
+
+def filled_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Which training sequence of 4096 tokens does each piece of a document go to, so that little is padded?
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return histogram_packing.pack(_read(spark, folder, "documents"), file.read())

@@ -39,8 +39,8 @@ LISTED = {"email": r"(?i)\.(com|org|net|edu|gov|info|io|de|fr|es|it|uk|eu|ch|at|
 CONTEXT = {"email": r"(?i)(e-?mail|mailto|contact|write to)\W*$", "ip": r"(?i)\b(ip|address|host|server|from)\W*$",
            "card": r"(?i)\b(card|visa|mastercard|amex|payment)( number| no)?\W*$", "phone": r"(?i)\b(phone|tel|call|mobile|fax|cell)\W*$"}
 AGAINST = r"(?i)\b(version|release|isbn|order|invoice|section|serial|doi|id|no|ref)\W*$"
-#: Characters before a span that count as its context.
-BEFORE = 24
+#: Characters before a span that count as its context, and those of a stretch of text where they are looked up.
+BEFORE, STRETCH = 24, 512
 ROUNDS = 50
 
 
@@ -72,9 +72,16 @@ def _by_kind(kind: Column, patterns: dict[str, str], text: Column) -> Column:
     return found
 
 
-def _judged(text: Column, span: Column, fixed: bool) -> Column:
+def _before(stretches: Column, place: Column) -> Column:
+    """The BEFORE characters ahead of a place in a text that is cut into stretches."""
+    number = F.floor(place / STRETCH).cast("int")
+    here = F.left(F.coalesce(F.get(stretches, number), F.lit("")), place % STRETCH)
+    return F.right(F.concat(F.when(number > 0, F.get(stretches, number - 1)).otherwise(""), here), F.lit(BEFORE))
+
+
+def _judged(stretches: Column, span: Column, fixed: bool) -> Column:
     """The span with its votes: 1 for, 0 against, null for none."""
-    before = F.substring(text, F.greatest(span["start"] - BEFORE + 1, F.lit(1)), F.least(span["start"], F.lit(BEFORE)))
+    before = _before(stretches, span["start"])
     form = F.when(span["kind"] == "card", _is_card(span["hit"])).when(
         span["kind"] == "phone", F.length(digits(span["hit"])).between(10, 15)).otherwise(True)
     context = let(before, lambda b: F.when(_by_kind(span["kind"], CONTEXT, b), 1).when(b.rlike(AGAINST), 0))
@@ -86,9 +93,10 @@ def _judged(text: Column, span: Column, fixed: bool) -> Column:
 def candidates(text: Column) -> Column:
     """All proposed spans with their votes; those of a fixed form first."""
     near = F.concat(find(text, NEAR_CARD, "card", 2), find(text, NEAR_PHONE, "phone", 3))
-    return let(fixed_forms(text), lambda base: F.concat(
-        F.transform(base, lambda s: _judged(text, s, True)),
-        F.transform(apart_from(near, base), lambda s: _judged(text, s, False))))
+    stretches = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{STRETCH}}}"), F.lit(0))
+    return let(fixed_forms(text), lambda base: let(stretches, lambda cut: F.concat(
+        F.transform(base, lambda s: _judged(cut, s, True)),
+        F.transform(apart_from(near, base), lambda s: _judged(cut, s, False)))))
 
 
 def reliabilities(patterns: list[tuple[tuple, int]]) -> list[float]:

@@ -27,7 +27,7 @@ WINDOW = 20
 CLASSES = (("[0-9]+", 9.0), ("[0-9a-fA-F]+", 3.0), ("[A-Za-z/_-]+", 4.1), ("[0-9a-z]+|[0-9A-Z]+", 3.5), (".*", 3.8))
 #: Strings that look random but are no secrets: UUIDs, placeholders, paths of several lower-case names.
 ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"(?i).*(example|placeholder|changeme|x{8}|0{8}|12345678).*",
-           r"/?([a-z0-9_-]{1,15}/){2,}[a-z0-9_-]*")
+           r"/?+(?:[a-z0-9_-]{1,15}+/){2,}+[a-z0-9_-]*+")  # possessive, since Java matches a repeated group by recursion
 
 
 def _weight(count: Column) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: Running sums copy what they have so far, so they work in chunks of this many values.
 CHUNK = 1000
+#: Spans that are searched together.
+BLOCK = 100
 
 SPAN = "struct<start:int,order:int,end:int,kind:string,hit:string>"
 
@@ -23,22 +25,28 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _scan(values: Column) -> Column:
-    start = F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("out"))
-    return F.aggregate(
-        values, start,
-        lambda acc, x: F.struct((acc["sum"] + x).alias("sum"), F.concat(acc["out"], F.array(acc["sum"] + x)).alias("out")),
-        lambda acc: acc["out"])
+def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    start = F.struct(F.lit(None).cast("int").alias("now"), F.array().cast("array<int>").alias("out"))
 
+    def step(acc: Column, x: Column) -> Column:
+        return let(F.when(acc["now"].isNull(), x).otherwise(combine(acc["now"], x)),
+                   lambda now: F.struct(now.alias("now"), F.concat(acc["out"], F.array(now)).alias("out")))
+    return F.aggregate(values, start, step, lambda acc: acc["out"])
 
-def running_sums(values: Column) -> Column:
-    """Running sums of a non-empty array of ints, in time near its length."""
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of each value of an int array and all before it, in time near the array's length."""
     chunks = F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / CHUNK).cast("int")),
-                         lambda i: _scan(F.slice(values, i * CHUNK + 1, F.lit(CHUNK))))
-    return let(chunks, lambda parts: let(
-        _scan(F.transform(parts, lambda p: F.element_at(p, -1))),
-        lambda ends: F.flatten(F.transform(parts, lambda p, i: F.transform(
-            p, lambda x: x + ends[i] - F.element_at(p, -1))))))
+                         lambda i: _scan(F.slice(values, i * CHUNK + 1, F.lit(CHUNK)), combine))
+    return F.when(F.size(values) == 0, F.array().cast("array<int>")).otherwise(let(chunks, lambda parts: let(
+        _scan(F.transform(parts, lambda p: F.element_at(p, -1)), combine),
+        lambda ends: F.flatten(F.transform(parts, lambda p, i: F.when(i == 0, p).otherwise(
+            F.transform(p, lambda x: combine(ends[i - 1], x))))))))
+
+
+def running_sums(values: Column) -> Column:
+    """Running sums of an array of ints."""
+    return running(values, lambda a, b: a + b)
 
 
 def find(text: Column, pattern: str, kind: str, order: int,
@@ -72,18 +80,38 @@ def listing(spans: Column) -> Column:
 
 
 def apart_from(spans: Column, others: Column) -> Column:
-    """Those of ``spans`` that share no character with any of ``others``."""
-    return F.filter(spans, lambda s: ~F.exists(others, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
+    """Those of ``spans`` that share no character with any of ``others``.
+
+    The others are sorted into blocks, and a span looks only into those that reach it.
+    """
+    def block(part: Column) -> Column:
+        return F.struct(part[0]["start"].alias("start"), F.array_max(F.transform(part, lambda o: o["end"])).alias("end"), part.alias("spans"))
+
+    def meets(s: Column, o: Column) -> Column:
+        return (o["start"] < s["end"]) & (s["start"] < o["end"])
+    parts = let(F.array_sort(others), lambda rows: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(rows) - 1) / BLOCK).cast("int")), lambda i: F.slice(rows, i * BLOCK + 1, F.lit(BLOCK))))
+    return F.when(F.size(others) == 0, spans).otherwise(let(F.transform(parts, block), lambda blocks: F.filter(
+        spans, lambda s: ~F.exists(blocks, lambda b: meets(s, b) & F.exists(b["spans"], lambda o: meets(s, o))))))
+
+
+#: Finding a place in a text takes time up to there, so texts are first cut at every so many spans.
+SECTION = 100
 
 
 def replace_spans(text: Column, spans: Column, mark: str) -> Column:
     """``text`` with every stretch that ``spans`` cover replaced by ``mark`` (overlapping spans become one)."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-
-    def step(acc: Column, s: Column) -> Column:
-        gap = F.when(s["start"] >= acc["at"], F.concat(
-            acc["done"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))).otherwise(acc["done"])
-        return F.struct(gap.alias("done"), F.greatest(acc["at"], s["end"]).alias("at"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        F.array_sort(spans), start, step,
-        lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text)))))
+    def marked(ordered: Column) -> Column:
+        return let(running(F.transform(ordered, lambda s: s["end"]), F.greatest), lambda ends: let(
+            F.filter(F.transform(ordered, lambda s, i: F.struct(F.when(i == 0, 0).otherwise(ends[i - 1]).alias("from"), s["start"].alias("to"))),
+                     lambda gap: gap["to"] >= gap["from"]), lambda gaps: F.concat(sections(gaps), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))))
+
+    def sections(gaps: Column) -> Column:
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.floor((F.size(gaps) - 1) / SECTION).cast("int")), lambda n: let(
+            F.slice(gaps, n * SECTION + 1, F.lit(SECTION)), section)), "")
+
+    def section(gaps: Column) -> Column:
+        first, last = gaps[0]["from"], F.element_at(gaps, -1)["to"]
+        return let(F.substring(text, first + 1, last - first), lambda part: F.array_join(F.transform(gaps, lambda gap: F.concat(
+            F.substring(part, gap["from"] - first + 1, gap["to"] - gap["from"]), F.lit(mark))), ""))
+    return F.when(F.size(spans) == 0, text).otherwise(let(F.array_sort(spans), marked))

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import tempfile
+import time
 import zlib
 
 import numpy as np
@@ -144,6 +145,20 @@ def test_broken_pages_have_a_defined_text(spark):
     assert rows[0].main_text == rows[1].main_text == "" and rows[4].main_text == "a & b\ncd e"
 
 
+def test_optional_tags_may_be_left_out():
+    model = extraction.train(labelled_pages())
+    article = "<article><h1>Title</h1><p>" + "A sentence of the story. " * 9 + "</p>{}<p>" + "More of the story here. " * 9 + "</p></article>"
+    whole = model.text(f"<html><head><title>t</title></head><body>{article.format('')}</body></html>")
+    assert whole.count("story") == 18 and whole.startswith("Title")
+    for start in ("<head><title>t</title>", "<title>t</title>", "<html><head><meta charset=utf-8><title>t</title><body>", ""):
+        assert model.text(start + article.format("")) == whole
+    assert model.text(article.format("<button>Share")) == whole
+    assert model.text("<head><title>t</title>plain text").endswith("plain text") or not model.text("plain text")
+    started = time.monotonic()
+    model.text("<div><i>x</b></span>" * 50_000 + "</p></section>" * 50_000)
+    assert time.monotonic() - started < 30
+
+
 def test_archives_give_every_page_back(spark):
     odd = ["", None, "a\r\n\r\n", "a\r\n\r\nWARC/1.1\r\nb", "\r\n\r\nWARC/1.1\r\n\r\n\r\nWARC/1.1\r\n", "é漢😀" * 5000, "same", "same", "same", "\r"]
     pick = random.Random(3)
@@ -189,3 +204,25 @@ def test_pipeline_runs_over_odd_tables(spark):
     folder = data_root("odd")
     packed = corpus_pipeline.run(spark, folder)
     assert packed.count() > 0 and packed.agg(F.max("n_chars")).first()[0] <= 8192
+
+
+def test_a_stopped_pipeline_goes_on(spark, monkeypatch):
+    folder, ran = data_root("sf0.001"), []
+
+    def watched(name, stage, fail):
+        def run(*args):
+            ran.append(name)
+            if fail:
+                raise RuntimeError("stopped")
+            return stage(*args)
+        return name, run
+    stages = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(n, s, n == "near dedup") for n, s in stages])
+    try:
+        corpus_pipeline.run(spark, folder, "stopped")
+    except RuntimeError:
+        ran.append("stop")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(n, s, False) for n, s in stages])
+    resumed = corpus_pipeline.run(spark, folder, "stopped")
+    assert ran == ["quality rules", "exact dedup", "near dedup", "stop", "near dedup", "secret scans", "packing"]
+    assert resumed.count() == corpus_pipeline.run(spark, folder).count()
