@@ -2,7 +2,7 @@
 
 Every stage is a function of the session, the documents left by the stage before it
 and the folder of tables. A stage reads its input from Parquet, so a run that is
-stopped can go on from the last finished stage.
+stopped goes on after the last finished stage when called again by its name.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gavel.llm import exact, packing, quality, secrets, simhash
 from gavel.llm.jobs import trusted_documents
+from gavel.plans.valuations import stage as finished_or_built
 from gavel.session import run_dir
 
 
@@ -48,12 +49,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents in ``sf_dir``; returns the last one's result."""
-    folder = run_dir(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, run_id: str | None = None) -> DataFrame:
+    """All stages over the documents in ``sf_dir``; returns the last one's result.
+
+    With a ``run_id``, stages that an earlier run of that name finished are not run again.
+    """
+    folder = run_dir(spark, "corpus", run_id)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = finished_or_built(spark, folder, str(number), lambda stage=stage, docs=docs: stage(spark, docs, sf_dir))
     return docs
