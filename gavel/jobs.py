@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.models.evaluate import report_frame
-from gavel.plans import (artists, dealers, houses, ingest, lots, marts, museums, pricing, provenance, quality,
-                         refresh, splits, textmart, valuations)
+from gavel.plans import (appraisal, artists, backtest, dealers, houses, ingest, lots, market, marts, museums, pricing, provenance,
+                         quality, refresh, splits, textmart, valuations)
 from gavel.session import run_dir
 from gavel.sources import load_tables
 
@@ -433,3 +433,52 @@ def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     out = _out(spark, "model_roundtrip")
     run = pricing.run_elastic_net(t, out)
     return pricing.roundtrip_check(run, out)
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def house_score_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the readers' table of house scores, with bid counts filled from individual bids, and read it back."""
+    path = os.path.join(_out(spark, "house_score_table"), "scores")
+    houses.house_report(load_tables(spark, root), 2025, _now()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def gallery_score_table(spark: SparkSession, root: str) -> DataFrame:
+    """Write the readers' table of dealer and gallery scores, and read it back."""
+    path = os.path.join(_out(spark, "gallery_score_table"), "scores")
+    dealers.gallery_report(load_tables(spark, root), 2025, _now()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def unsold_artwork_valuations(spark: SparkSession, root: str) -> DataFrame:
+    """What are artworks worth that were never sold? Values with 80% bounds, also for the held-out works that set them."""
+    return appraisal.value_unsold(load_tables(spark, root), _out(spark, "unsold_artwork_valuations"))
+
+
+def valuation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well would each price model have predicted 2020 to 2025, year by year, from the past alone?"""
+    return backtest.valuation_backtest(load_tables(spark, root))
+
+
+def repeat_sales_index(spark: SparkSession, root: str) -> DataFrame:
+    """How have prices moved, judged by works that were sold more than once?"""
+    return market.repeat_sales_index(load_tables(spark, root))
+
+
+def comparable_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Which five sales would an appraiser compare each artwork with?"""
+    return market.comparable_sales(load_tables(spark, root))
+
+
+def owner_portfolio_values(spark: SparkSession, root: str) -> DataFrame:
+    """What do museums and collectors hold, and is it insured for what it's worth?"""
+    return market.owner_portfolio_values(load_tables(spark, root))
+
+
+def answered_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The published valuation for each request of a batch."""
+    t = load_tables(spark, root)
+    return valuations.answer_requests(t["valuations"], t["valuation_requests"])

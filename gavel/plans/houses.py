@@ -19,8 +19,8 @@ from gavel.functions import quarter_end, recency_decay, round_even, year_end, ye
 from gavel.operators.aggregates import coef_variation
 from gavel.operators.quantiles import grouped_median
 from gavel.operators.normalize import materialize, minmax_many, robust_minmax_many, stability_score
-from gavel.plans.lots import lot_table, with_outcomes
-from gavel.sources.tables import shared
+from gavel.plans.lots import lot_table, with_counted_bids, with_outcomes
+from gavel.sources.tables import TableSet, shared
 
 MARKET_TIERS = [(66.6667, "Tier 1"), (33.3333, "Tier 2")]
 VOLATILITY_TIERS = [(66.6667, "Low Volatility"), (33.3333, "Medium Volatility")]
@@ -154,6 +154,25 @@ def house_score_table(t: Mapping[str, DataFrame], year: int, created_at: dt.date
     )
 
 
+def house_report(t: TableSet, year: int, created_at: dt.datetime) -> DataFrame:
+    """House scores as they are shown to readers: rounded, with name and place, on bid counts filled from individual bids.
+
+    ``depth_index`` is scaled to 0..1 here. ``drivers_json`` keeps the unrounded inputs.
+    """
+    t = with_counted_bids(t)
+    metrics = house_metrics(t, year)
+    depth = metrics.select("auction_house_id", robust_minmax_many(metrics, ["depth_index"])["depth_index"].alias("_depth"))
+    j = (house_scores(t, year).join(depth, "auction_house_id").join(house_volatility(t), "auction_house_id", "left")
+         .join(house_confidence(t, year).select("auction_house_id", "confidence"), "auction_house_id", "left")
+         .join(t["houses"].select("auction_house_id", "auction_house_name", "location"), "auction_house_id", "left"))
+    return j.select(
+        "auction_house_id", "auction_house_name", "location", "auction_house_score", "auction_house_tier", "volatility_score", "volatility_tier",
+        round_even(F.coalesce("clearance_rate", F.lit(0.0)), 3).alias("clearance_rate"), round_even("avg_bids", 2).alias("avg_bids"),
+        round_even("median_premium", 3).alias("median_premium"), round_even("_depth", 3).alias("depth_index"), "confidence",
+        F.struct("lots_total", "lots_with_reserve", "lots_sold", "cv_last12").alias("drivers_json"),
+        F.lit(created_at).cast("timestamp").alias("created_at"))
+
+
 def leaderboard(scores: DataFrame, score: str, key: str, k: int | None) -> DataFrame:
     """Rows ordered by score descending (nulls last), ties by key, with a 1-based rank.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import quarter_end, text_date
-from gavel.sources.tables import shared
+from gavel.sources.tables import TableSet, shared
 from gavel.operators.quantiles import grouped_median
 
 
@@ -102,24 +102,22 @@ def quarterly_house_prices(t: Mapping[str, DataFrame]) -> DataFrame:
     return agg.join(med, keys, "left").select(*keys, "lots", "median_price", "total_price")
 
 
-def backfill_bid_counts(t: Mapping[str, DataFrame], bidders: DataFrame | None = None) -> DataFrame:
-    """Fill a missing number_of_bids with a count of individual bid rows.
+def backfill_bid_counts(t: Mapping[str, DataFrame]) -> DataFrame:
+    """Fill a missing number_of_bids with the number of individual bids kept for the bid record.
 
-    With a ``bidders`` table (one row per individual bid, keyed by bid_data_id)
-    the count is its rows per bid record. Without one, the individual rows are the
-    distinct bid records of the lot (auction_id). ``bids_source`` tells which
-    value was used.
+    ``bids_source`` tells where a count comes from: recorded, counted, or missing if no bid was kept.
     """
     bids = bids_clean(t)
-    if bidders is not None:
-        counts = bidders.groupBy("bid_data_id").agg(F.count("*").alias("_n"))
-        joined = bids.join(counts, "bid_data_id", "left")
-    else:
-        counts = bids.groupBy("auction_id").agg(F.count("*").alias("_n"))
-        joined = bids.join(counts, "auction_id", "left")
-    return joined.select(
+    counts = one_per_id(t["bidders"], "bid_id").groupBy("bid_data_id").agg(F.count("*").alias("_n"))
+    return bids.join(counts, "bid_data_id", "left").select(
         "bid_data_id", "auction_id", "number_of_bids",
         F.coalesce("number_of_bids", "_n").alias("number_of_bids_filled"),
         F.when(F.col("number_of_bids").isNotNull(), F.lit("recorded"))
          .when(F.col("_n").isNotNull(), F.lit("counted")).otherwise(F.lit("missing"))
          .alias("bids_source"))
+
+
+def with_counted_bids(t: TableSet) -> TableSet:
+    """The tables with missing bid counts filled from individual bids."""
+    filled = backfill_bid_counts(t).select("bid_data_id", F.col("number_of_bids_filled").alias("number_of_bids"))
+    return t.replaced(bid_data=bids_clean(t).drop("number_of_bids").join(filled, "bid_data_id"))

@@ -176,6 +176,17 @@ def lookup_valuations(snapshot: DataFrame, ids: DataFrame) -> DataFrame:
                     "fetched_at")
 
 
+def answer_requests(snapshot: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row for each request, found or not; an id must match to the letter.
+
+    Very many requests for one artwork are no more than a skewed join, which adaptive execution splits.
+    """
+    stored = snapshot.select(F.col("artwork_id").alias("_id"), "ensemble_value", "lower", "upper", "confidence", "fetched_at")
+    return requests.join(stored, F.col("artwork_id") == F.col("_id"), "left").select(
+        "request_id", "artwork_id", F.col("_id").isNotNull().alias("found"), "ensemble_value", "lower", "upper",
+        F.coalesce("confidence", F.lit(0.0)).alias("confidence"), "fetched_at")
+
+
 def list_valuations(snapshot: DataFrame, limit: int = 100) -> DataFrame:
     """Up to ``limit`` valuations in artwork id order (each task keeps its first ``limit``)."""
     return snapshot.select(*VALUATION_COLUMNS).orderBy("artwork_id").limit(limit)

@@ -46,6 +46,10 @@ SCHEMAS: dict[str, T.StructType] = {
                          ("ownership_start", S), ("ownership_end", S)),
     "provenance": _schema(("provenance_id", S), ("artwork_id", S), ("source", S), ("date", S),
                           ("owner", S), ("acquisition_method", S)),
+    "bidders": _schema(("bid_id", S), ("bid_data_id", S), ("bid_amount", D)),
+    "valuations": _schema(("artwork_id", S), ("ensemble_value", D), ("lower", D), ("upper", D),
+                          ("confidence", D), ("fetched_at", TS)),
+    "valuation_requests": _schema(("request_id", S), ("artwork_id", S)),
 }
 
 # The id column of each table. Rows sharing an id in the tables marked here are
@@ -55,8 +59,9 @@ ID_COLUMNS = {
     "dealers": "dealer_id", "earnings": "earnings_id", "artists": "artist_id",
     "artworks": "artwork_id", "auctions": "auction_id", "bid_data": "bid_data_id",
     "loans": "loan_id", "ownership": "ownership_id", "provenance": "provenance_id",
+    "bidders": "bid_id", "valuations": "artwork_id", "valuation_requests": "request_id",
 }
-COPIED_TABLES = frozenset({"earnings", "auctions", "bid_data", "loans", "provenance"})
+COPIED_TABLES = frozenset({"earnings", "auctions", "bid_data", "loans", "provenance", "bidders"})
 
 
 def conform(df: DataFrame, table: str, required: Iterable[str] | None = None,
@@ -97,6 +102,12 @@ class TableSet(Mapping):
         self._frames: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
 
+    def replaced(self, **frames: DataFrame) -> TableSet:
+        """The same tables but for those given; nothing derived from the old ones is shared."""
+        other = TableSet(self.spark, self.root)
+        other._frames = {**self._frames, **frames}
+        return other
+
     def derived(self, name: str, build) -> DataFrame:
         """An intermediate table shared by several steps of one job, built once."""
         if name not in self._derived:

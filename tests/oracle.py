@@ -9,7 +9,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["houses", "galleries", "museums", "dealers", "earnings", "artists", "artworks",
-          "auctions", "bid_data", "loans", "ownership", "provenance"]
+          "auctions", "bid_data", "loans", "ownership", "provenance",
+          "bidders", "valuations", "valuation_requests"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -28,6 +28,8 @@ KEYS = {
     "gallery_scores": ["dealer_id"], "artist_dealer_strength": ["artist_id"],
     "artist_price_momentum": ["artist_id"], "museum_loan_volatility": ["museum_id"],
     "artist_price_volatility": ["artist_id"], "artist_scores_basic": ["artist_id"], "residual_table": None,
+    "comparable_sales": ["artwork_id", "rank"], "owner_portfolio_values": ["owner_id"], "answered_requests": ["request_id"],
+    "backfill_bid_counts": ["bid_data_id"],
 }
 
 FOLDERS = ["sf0.01", "sf0.001", "odd"]
