@@ -1,7 +1,7 @@
 """Record files: JSON arrays of records, bare JSON lists and maps, prediction CSVs, and writers.
 
-A JSON array in one file cannot be split between tasks, so these readers also
-accept JSON Lines and Parquet, which can. Malformed input fails the read.
+Large files are split between tasks, also those that hold one JSON array. Malformed
+input fails the read.
 """
 
 from __future__ import annotations
@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gavel.sources.arrays import read_record_array
+
 
 def read_records(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json_array") -> DataFrame:
     """Records with a declared schema from a JSON array file (``json_array``), JSON Lines or Parquet."""
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    reader = spark.read.schema(schema).option("mode", "FAILFAST")
     if fmt == "json_array":
-        reader = reader.option("multiLine", True)
-    return reader.json(path)
+        return read_record_array(spark, path).select(F.from_json("record", schema, {"mode": "FAILFAST"}).alias("r")).select("r.*")
+    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
 def read_string_list(spark: SparkSession, path: str, column: str = "value") -> DataFrame:
