@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gavel.operators.ranking import global_positions
+from gavel.session import checkpoint_dir
 
 # Most different values of a group that one task may merge in memory (read at call time).
 HOT_ROWS = 1_000_000
@@ -74,7 +75,9 @@ def grouped_quantiles(df: DataFrame, keys: Sequence[str], value, ps: Sequence[fl
     vals = df.select(*keys, v.alias("_v")).filter(_valid(F.col("_v")))
     for k in keys:
         vals = vals.filter(F.col(k).isNotNull())
-    vals = vals.groupBy(*keys, "_v").agg(F.count("*").alias("_n"))
+    # Read twice below, so what they come from is computed once only.
+    checkpoint_dir(df.sparkSession)
+    vals = vals.groupBy(*keys, "_v").agg(F.count("*").alias("_n")).checkpoint()
 
     def merged(part: DataFrame) -> DataFrame:
         pct = F.percentile("_v", F.array(*[F.lit(float(p)) for p in ps]), F.col("_n"))

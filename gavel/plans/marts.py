@@ -7,6 +7,7 @@ sales, so every join is one row per key on the dimension side.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,16 +87,18 @@ def linear_feature_mart(t: Mapping[str, DataFrame], year: int = 2025,
 def _linear_mart(t, year, house, artist, provenance) -> DataFrame:
     sales = with_outcomes(priced_sales(t).filter(F.col("sale_date").isNotNull()))
     feats = artwork_features(t, year).select("artwork_id", "area", "log_area", "age", "medium_clean", "signed_flag")
-    if house is None:
-        house = house_scores(t, year).select("auction_house_id", "auction_house_score").join(
-            house_volatility(t).select("auction_house_id", F.col("volatility_score").alias("house_volatility")),
-            "auction_house_id", "left")
-    if artist is None:
-        artist = artist_scores(t, year).select("artist_id", F.col("reputation_score").alias("artist_score"),
-                                               F.col("volatility_score").alias("artist_volatility"))
-    if provenance is None:
-        provenance = provenance_scores(t, year).select("artwork_id", F.col("prov_score").alias("provenance_score"),
-                                                       F.col("volatility_score").alias("provenance_volatility"))
+    missing = {name: build for name, given, build in (
+        ("house", house, lambda: house_scores(t, year).select("auction_house_id", "auction_house_score").join(
+            house_volatility(t).select("auction_house_id", F.col("volatility_score").alias("house_volatility")), "auction_house_id", "left")),
+        ("artist", artist, lambda: artist_scores(t, year).select("artist_id", F.col("reputation_score").alias("artist_score"),
+                                                                 F.col("volatility_score").alias("artist_volatility"))),
+        ("provenance", provenance, lambda: provenance_scores(t, year).select("artwork_id", F.col("prov_score").alias("provenance_score"),
+                                                                             F.col("volatility_score").alias("provenance_volatility"))),
+    ) if given is None}
+    if missing:  # independent of each other, and each a row of small jobs, so they run side by side
+        with ThreadPoolExecutor(len(missing)) as pool:
+            built = dict(zip(missing, pool.map(lambda build: build(), missing.values()), strict=True))
+        house, artist, provenance = built.get("house", house), built.get("artist", artist), built.get("provenance", provenance)
     location = t["houses"].select("auction_house_id", "location")
     j = (sales.join(feats, "artwork_id", "left").join(location, "auction_house_id", "left")
          .join(house, "auction_house_id", "left").join(artist, "artist_id", "left")
@@ -129,7 +132,8 @@ def _tree_mart(t: Mapping[str, DataFrame], year: int) -> DataFrame:
     works = a.select("artwork_id", area.alias("area"), (area * height).alias("volume"),
                      "year_created", "medium", truthy_flag("signed").alias("signed_flag"),
                      safe_log1p("insurance_value").alias("log_insurance"))
-    artists = t["artists"].select("artist_id", "nationality", F.explode_outer(F.array_distinct("dealer_ids")).alias("dealer_id"))
+    dealers = F.array_distinct(F.filter("dealer_ids", lambda d: d.isNotNull()))
+    artists = t["artists"].select("artist_id", "nationality", F.explode_outer(dealers).alias("dealer_id"))
     earn = (one_per_id(t["earnings"], "earnings_id").groupBy("dealer_id")
             .agg(F.avg("earnings").alias("dealer_avg_earnings")))
     counts = []

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -101,6 +102,7 @@ class TableSet(Mapping):
         self.root = root
         self._frames: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
+        self._building: dict[str, Lock] = {}
 
     def replaced(self, **frames: DataFrame) -> TableSet:
         """The same tables but for those given; nothing derived from the old ones is shared."""
@@ -109,10 +111,11 @@ class TableSet(Mapping):
         return other
 
     def derived(self, name: str, build) -> DataFrame:
-        """An intermediate table shared by several steps of one job, built once."""
-        if name not in self._derived:
-            self._derived[name] = build()
-        return self._derived[name]
+        """An intermediate table shared by several steps of one job, built once, also if they run at the same time."""
+        with self._building.setdefault(name, Lock()):
+            if name not in self._derived:
+                self._derived[name] = build()
+            return self._derived[name]
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
