@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.models.evaluate import report_frame
-from gavel.plans import (appraisal, artists, backtest, dealers, houses, ingest, lots, market, marts, museums, pricing, provenance,
-                         quality, refresh, splits, textmart, valuations)
+from gavel.plans import (appraisal, artists, backtest, dealers, history, houses, ingest, lots, market, marts, museums, pricing, provenance,
+                         quality, refresh, reports, splits, textmart, valuations)
 from gavel.session import run_dir
 from gavel.sources import load_tables
 
@@ -482,3 +482,23 @@ def answered_requests(spark: SparkSession, root: str) -> DataFrame:
     """The published valuation for each request of a batch."""
     t = load_tables(spark, root)
     return valuations.answer_requests(t["valuations"], t["valuation_requests"])
+
+
+def annual_market_report(spark: SparkSession, root: str) -> DataFrame:
+    """How did the market do, by year, region and medium?"""
+    return reports.annual_market_report(load_tables(spark, root))
+
+
+def published_valuation_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Did published values hold up in the sales that followed?"""
+    return reports.published_valuation_accuracy(load_tables(spark, root))
+
+
+def wartime_ownership_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """When, from 1933 to 1945, is it unknown who owned an artwork?"""
+    return reports.ownership_gaps(load_tables(spark, root))
+
+
+def sale_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """What did the history of artwork, artist and house say on the eve of each sale?"""
+    return history.eve_of_sale(load_tables(spark, root))

@@ -6,10 +6,8 @@ per artwork (used unscaled), tuned over five shuffled folds of artworks. Its
 test artworks. A valuation is e^p - 1 with bounds e^(p - q) - 1 and
 e^(p + q) - 1.
 
-Valuations are published as versioned Parquet snapshots: an upsert writes a new
-version holding the current rows whose artwork is not updated plus the updates,
-and never overwrites the version it reads. Lookups and listings read the latest
-complete version.
+Valuations are published as versions of a bucketed snapshot (``operators.snapshots``): an
+upsert rewrites only the buckets of its artworks. Lookups and listings read the latest version.
 """
 
 from __future__ import annotations
@@ -21,12 +19,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.models import linear, tuning
 from gavel.models.evaluate import regression_metrics, report_frame
 from gavel.models.preprocess import assemble_only
+from gavel.operators import snapshots
 from gavel.operators.normalize import materialize
 from gavel.operators.quantiles import column_quantiles
 from gavel.operators.ranking import hash_positions
@@ -126,26 +125,8 @@ def value_artworks(scored: DataFrame, q: float, alpha_level: float, fetched_at:
 
 # ---- the snapshot store ----------------------------------------------------------------------
 
-def _versions(spark: SparkSession, store: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def current_snapshot(spark: SparkSession, store: str) -> DataFrame | None:
-    versions = _versions(spark, store)
-    if not versions:
-        return None
-    return spark.read.parquet(os.path.join(store, f"v={versions[-1]:06d}"))
+    return snapshots.current(spark, store)
 
 
 def upsert_valuations(spark: SparkSession, store: str, updates: DataFrame) -> DataFrame:
@@ -154,17 +135,9 @@ def upsert_valuations(spark: SparkSession, store: str, updates: DataFrame) -> Da
     Among several updates of one artwork the latest ``fetched_at`` wins (ties by
     value). Running the same upsert twice gives the same rows.
     """
-    w = Window.partitionBy("artwork_id").orderBy(F.col("fetched_at").desc(), F.col("ensemble_value").desc())
-    ups = (updates.filter(F.col("artwork_id").isNotNull()).select(*VALUATION_COLUMNS)
-           .withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn"))
-    versions = _versions(spark, store)
-    current = current_snapshot(spark, store)
-    merged = ups if current is None else current.join(ups.select("artwork_id"), "artwork_id", "left_anti") \
-        .select(*VALUATION_COLUMNS).unionByName(ups)
-    nxt = (versions[-1] + 1) if versions else 1
-    path = os.path.join(store, f"v={nxt:06d}")
-    merged.repartition("artwork_id").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    latest = F.max_by(F.struct(*VALUATION_COLUMNS[1:]), F.struct("fetched_at", "ensemble_value")).alias("v")
+    ups = materialize(updates.filter(F.col("artwork_id").isNotNull()).groupBy("artwork_id").agg(latest).select("artwork_id", "v.*"))
+    return snapshots.upsert(spark, store, ups, "artwork_id")
 
 
 def lookup_valuations(snapshot: DataFrame, ids: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ KEYS = {
     "artist_price_momentum": ["artist_id"], "museum_loan_volatility": ["museum_id"],
     "artist_price_volatility": ["artist_id"], "artist_scores_basic": ["artist_id"], "residual_table": None,
     "comparable_sales": ["artwork_id", "rank"], "owner_portfolio_values": ["owner_id"], "answered_requests": ["request_id"],
-    "backfill_bid_counts": ["bid_data_id"],
+    "backfill_bid_counts": ["bid_data_id"], "annual_market_report": ["year", "region", "medium"], "sale_history_features": ["bid_data_id"],
+    "published_valuation_accuracy": ["fetched_at", "medium_clean"], "wartime_ownership_gaps": ["artwork_id", "gap_start"],
 }
 
 FOLDERS = ["sf0.01", "sf0.001", "odd"]
