@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -347,14 +348,14 @@ def neural_price_model(spark: SparkSession, root: str) -> DataFrame:
 def stack_table(spark: SparkSession, root: str) -> DataFrame:
     """Per artwork: first log price, mean base-model predictions and split stage."""
     t = load_tables(spark, root)
-    base = valuations.base_predictions(t, _out(spark, "stack_table"))
+    base = valuations.base_predictions(t)
     return valuations.stack_table(t, base)
 
 
 def stacked_price_model(spark: SparkSession, root: str) -> DataFrame:
     """Per stacked artwork: stage, first log price and the stack's prediction."""
     t = load_tables(spark, root)
-    base = valuations.base_predictions(t, _out(spark, "stacked_price_model"))
+    base = valuations.base_predictions(t)
     run = valuations.fit_stack(valuations.stack_table(t, base))
     return run.scored.select("artwork_id", "stage", "y", "y_pred_log")
 
@@ -415,16 +416,28 @@ def model_report(spark: SparkSession, root: str) -> DataFrame:
     """One row per price model: rows, chosen parameters, CV and test metrics, and the guard R squared."""
     t = load_tables(spark, root)
     out = _out(spark, "model_report")
-    lin = pricing.run_elastic_net(t, os.path.join(out, "linear"))
-    guard = pricing.shuffle_guard(t, os.path.join(out, "guard")).first()
-    tree = pricing.run_tree_model(t, os.path.join(out, "tree"), "tree")
-    net = textmart.run_network(t, os.path.join(out, "network"))
-    rows = [dict(lin.report, guard_r2_log=guard["guard_r2_log"]), tree.report,
-            {"model": net.report["model"], "n_train": net.report["n_train"],
-             "n_test": net.report["n_validation"], "best_params": {"best_epoch": net.report["best_epoch"]},
-             "test_mae_log": net.report["val_mae_log"], "test_r2_log": net.report["val_r2_log"],
-             "test_within_20": net.report["val_within_20"]}]
-    return report_frame(spark, rows)
+
+    def net() -> dict:
+        r = textmart.run_network(t, os.path.join(out, "network")).report
+        return {"model": r["model"], "n_train": r["n_train"], "n_test": r["n_validation"], "best_params": {"best_epoch": r["best_epoch"]},
+                "test_mae_log": r["val_mae_log"], "test_r2_log": r["val_r2_log"], "test_within_20": r["val_within_20"]}
+
+    def stack() -> dict:
+        run = valuations.fit_stack(valuations.stack_table(t, valuations.base_predictions(t)))
+        sizes = {r["stage"]: r["count"] for r in run.scored.groupBy("stage").count().collect()}
+        return {"model": "stack", "n_train": sizes.get("train", 0), "n_test": run.metrics["n"], "best_params": {"alpha": run.alpha, "l1_ratio": run.l1_ratio},
+                "cv_mae": sum(run.search.fold_mae[run.search.best]) / len(run.search.fold_mae[run.search.best]),
+                **{f"test_{name}": run.metrics[name] for name in ("mae_log", "r2_log", "within_20")}}
+    models = {
+        "linear": lambda: pricing.run_elastic_net(t, os.path.join(out, "linear")).report,
+        "guard": lambda: pricing.shuffle_guard(t, os.path.join(out, "guard")).first(),
+        "forest": lambda: pricing.run_tree_model(t, os.path.join(out, "forest"), "forest").report,
+        "tree": lambda: pricing.run_tree_model(t, os.path.join(out, "tree"), "tree").report, "network": net, "stack": stack,
+    }
+    with ThreadPoolExecutor(len(models)) as pool:  # they share the marts and wait for each other there
+        reports = dict(zip(models, pool.map(lambda model: model(), models.values()), strict=True))
+    linear = dict(reports["linear"], guard_r2_log=reports["guard"]["guard_r2_log"])
+    return report_frame(spark, [linear, *(reports[name] for name in ("tree", "forest", "network", "stack"))])
 
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:

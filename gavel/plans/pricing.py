@@ -38,9 +38,9 @@ TREE_CATEGORICAL = ["medium", "nationality", "season_q", "location"]
 
 # MLlib's deepest tree; the search's "unlimited" depth.
 DEEPEST = 30
-# Every leaf holds at least this share of the training rows, so a tree has at most
-# 200 leaves and the fitted model stays small however many sales there are.
-SMALLEST_LEAF = 0.005
+# Every leaf holds at least this share of the training rows, so the fitted model stays small
+# however many sales there are: 100,000 leaves for a tree, 200 for each of a forest's many.
+SMALLEST_LEAF = {"tree": 1e-5, "forest": 0.005}
 
 
 @dataclass
@@ -165,7 +165,7 @@ def tree_grid(kind: str) -> list[dict]:
 
 def _tree_estimator(kind: str, params: dict, seed: int, label: str = "y"):
     common = dict(featuresCol="features", labelCol=label, maxBins=32, seed=seed,
-                  minWeightFractionPerNode=SMALLEST_LEAF, maxMemoryInMB=1024)
+                  minWeightFractionPerNode=SMALLEST_LEAF[kind], maxMemoryInMB=1024)
     if kind == "tree":
         return DecisionTreeRegressor(maxDepth=params["maxDepth"], **common)
     return RandomForestRegressor(numTrees=params["numTrees"], maxDepth=params["maxDepth"],

@@ -16,21 +16,22 @@ import datetime as dt
 import math
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.models import linear, tuning
+from gavel.models import linear, stacking, tuning
 from gavel.models.evaluate import regression_metrics, report_frame
-from gavel.models.preprocess import assemble_only
+from gavel.models.preprocess import assemble_only, fit_preparation
 from gavel.operators import snapshots
 from gavel.operators.normalize import materialize
 from gavel.operators.quantiles import column_quantiles
-from gavel.operators.ranking import hash_positions
-from gavel.plans import pricing, textmart
-from gavel.plans.lots import first_sale_per_artwork
+from gavel.operators.ranking import hash_positions, seeded_hash
+from gavel.plans import appraisal, marts, pricing, textmart
+from gavel.plans.lots import first_sale_per_artwork, price_targets
 from gavel.plans.splits import artwork_holdout_split
 
 BASE_MODELS = ["pred_linear", "pred_tree", "pred_network"]
@@ -42,25 +43,42 @@ def mean_prediction(preds: DataFrame, name: str) -> DataFrame:
     return preds.groupBy("artwork_id").agg(F.avg("y_pred_log").alias(name))
 
 
-def base_predictions(t: Mapping[str, DataFrame], out_dir: str | None, seed: int = 42,
-                     marts_in: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+def base_predictions(t: Mapping[str, DataFrame], seed: int = 42, marts_in: Mapping[str, DataFrame] | None = None,
+                     folds: int = 5) -> dict[str, DataFrame]:
     """Every sale scored by the three base models, as (artwork_id, y_pred_log) tables.
 
-    As in the original workflow, the models score their training sales too, so
-    the stack sees predictions for every sold artwork.
+    Artworks are dealt to folds, and the models that score a sale were fitted without any
+    sale of its fold, so the stack learns how far they can be trusted on new works.
     """
-    sub = (lambda name: os.path.join(out_dir, name)) if out_dir else (lambda name: None)
     given = marts_in or {}
-    lin = pricing.run_elastic_net(t, sub("linear"), mart=given.get("linear"))
-    lin_all = lin.fit.model.transform(lin.sales.train.drop("position").unionByName(lin.sales.test))
-    tree = pricing.run_tree_model(t, sub("tree"), "tree", seed, mart=given.get("tree"))
-    tree_all = tree.model.transform(tree.sales.train.drop("position").unionByName(tree.sales.test))
-    net = textmart.run_network(t, sub("network"), seed, mart=given.get("text"))
-    return {
-        "pred_linear": lin_all.select("artwork_id", "y_pred_log"),
-        "pred_tree": tree_all.select("artwork_id", "y_pred_log"),
-        "pred_network": net.predictions.select("artwork_id", "y_pred_log"),
-    }
+
+    def learnt(name: str, mart: DataFrame, numeric: list[str], categorical: list[str]) -> DataFrame:
+        fold = (F.conv(F.left(seeded_hash("artwork_id", seed), F.lit(8)), 16, 10).cast("long") % folds).cast("int")
+        mart = materialize(mart.withColumn("fold", fold))
+        prepared = fit_preparation(mart, numeric, categorical)
+        rows = materialize(prepared.model.transform(mart).select("artwork_id", "fold", "y", "features"))
+        unseen = stacking.out_of_fold([name], folds, lambda _: rows, "artwork_id", seed)
+        return materialize(unseen.select("artwork_id", F.col(name).alias("y_pred_log")))
+
+    def linear_part() -> DataFrame:
+        mart = given.get("linear")
+        mart = marts.linear_feature_mart(t) if mart is None else mart
+        return learnt("elastic_net", mart.withColumn("y", F.col("y_log_price")), pricing.LINEAR_NUMERIC, pricing.LINEAR_CATEGORICAL)
+
+    def tree_part() -> DataFrame:
+        mart = given.get("tree")
+        mart = marts.tree_feature_mart(t) if mart is None else mart
+        return learnt("decision_tree", mart.withColumn("y", F.col("y_log_price")), pricing.TREE_NUMERIC, pricing.TREE_CATEGORICAL)
+
+    def network_part() -> DataFrame:
+        mart = given.get("text")
+        mart = textmart.text_feature_mart(t, seed) if mart is None else mart
+        signals = [c for c in mart.columns if c.startswith(("num_", "text_"))]
+        sales = price_targets(t).select("artwork_id", F.log1p("final_price").alias("y"))
+        return learnt(stacking.NETWORK, sales.join(mart.select("artwork_id", *signals), "artwork_id"), signals, [])
+    with ThreadPoolExecutor(3) as pool:
+        parts = [pool.submit(part) for part in (linear_part, tree_part, network_part)]
+        return dict(zip(BASE_MODELS, (p.result() for p in parts), strict=True))
 
 
 def stack_table(t: Mapping[str, DataFrame], base: Mapping[str, DataFrame], seed: int = 42) -> DataFrame:
@@ -185,10 +203,13 @@ def sale_valuations(t: Mapping[str, DataFrame], up_to_year: int, fetched_at: dt.
 
 def publish_valuations(t: Mapping[str, DataFrame], out_dir: str, seed: int = 42, alpha_level: float = 0.2,
                        fetched_at: dt.datetime | None = None) -> DataFrame:
-    """Score every stackable artwork with the tuned stack, add the interval, and upsert the snapshot."""
+    """Value every artwork, add the interval, and upsert the snapshot.
+
+    Sold works are valued by the tuned stack, the others by models that need no sale.
+    """
     spark = t["artworks"].sparkSession
     fetched_at = fetched_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    base = base_predictions(t, os.path.join(out_dir, "base"), seed)
+    base = base_predictions(t, seed)
     stack = stack_table(t, base, seed)
     run = fit_stack(stack, seed, alpha_level)
     run.model.write().overwrite().save(os.path.join(out_dir, "stack", "model"))
@@ -196,7 +217,10 @@ def publish_valuations(t: Mapping[str, DataFrame], out_dir: str, seed: int = 42,
               "factor": math.exp(run.q), "mean_abs": run.mean_abs, **run.metrics}
     report_frame(spark, [report]).write.mode("overwrite").json(os.path.join(out_dir, "stack", "report"))
     values = value_artworks(run.scored, run.q, alpha_level, fetched_at)
-    return upsert_valuations(spark, os.path.join(out_dir, "snapshots"), values)
+    others = appraisal.value_unsold(t, os.path.join(out_dir, "unsold"), seed, alpha_level).join(values, "artwork_id", "left_anti").select(
+        "artwork_id", "ensemble_value", F.col("lower").alias("lower_bound"), F.col("upper").alias("upper_bound"), "confidence",
+        F.lit(fetched_at).cast("timestamp").alias("fetched_at"))
+    return upsert_valuations(spark, os.path.join(out_dir, "snapshots"), values.unionByName(others))
 
 
 # ---- the end-to-end run ----------------------------------------------------------------------
@@ -229,7 +253,7 @@ def valuation_run(t: Mapping[str, DataFrame], run: str, year: int = 2025, seed:
     Stopping the run at any point and calling it again with the same folder
     resumes after the last finished stage.
     """
-    from gavel.plans import marts, refresh
+    from gavel.plans import refresh
 
     spark = t["artworks"].sparkSession
     created_at = created_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -253,7 +277,7 @@ def valuation_run(t: Mapping[str, DataFrame], run: str, year: int = 2025, seed:
     if all(_done(spark, os.path.join(run, "base", n)) for n in names):
         base = {n: spark.read.parquet(os.path.join(run, "base", n)) for n in names}
     else:
-        computed = base_predictions(t, os.path.join(run, "models"), seed, given)
+        computed = base_predictions(t, seed, given)
         base = {n: stage(spark, run, f"base/{n}", lambda n=n: computed[n]) for n in names}
     stack = stage(spark, run, "stack/table", lambda: stack_table(t, base, seed), partition_by="stage")
     store = os.path.join(run, "snapshots")
