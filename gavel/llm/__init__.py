@@ -2,7 +2,8 @@
 
 Operators on tables of documents and web pages: quality rules, exact and near
 deduplication, secret and personal-data scans, toxicity scores, sequence
-packing, HTML extraction, web archives and byte-pair encoding. Nothing outside
+packing, HTML extraction, web archives, byte-pair encoding, whitening of embeddings
+and repair of conversations. Nothing outside
 this package imports it. Each operator takes DataFrames and column names;
 ``gavel.llm.jobs`` applies them to a folder of tables.
 """
