@@ -13,8 +13,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.models.evaluate import report_frame
-from gavel.plans import (appraisal, artists, backtest, dealers, history, houses, ingest, lots, market, marts, museums, pricing, provenance,
-                         quality, refresh, reports, splits, textmart, valuations)
+from gavel.plans import (appraisal, artists, backtest, closeness, dealers, explain, history, houses, ingest, lots, market, marts, museums,
+                         pricing, provenance, quality, refresh, reports, splits, textmart, valuations)
 from gavel.session import run_dir
 from gavel.sources import load_tables
 
@@ -515,3 +515,13 @@ def wartime_ownership_gaps(spark: SparkSession, root: str) -> DataFrame:
 def sale_history_features(spark: SparkSession, root: str) -> DataFrame:
     """What did the history of artwork, artist and house say on the eve of each sale?"""
     return history.eve_of_sale(load_tables(spark, root))
+
+
+def price_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """What do size, medium, signature, artist, house and date add to each sale's price estimate?"""
+    return explain.price_explanations(load_tables(spark, root))
+
+
+def artist_museum_closeness(spark: SparkSession, root: str) -> DataFrame:
+    """How close does each artist stand to museums, through those who held the works?"""
+    return closeness.artist_museum_closeness(load_tables(spark, root))
