@@ -51,6 +51,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(docs.join(broadcast_if_few(clusters, 1_000_000), "text_key", "left"), cluster_col="cluster")
 
 
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sequence of 8192 characters does each piece of a document go to, if only equal pieces must be kept apart?"""
+    return packing.pack_pieces(_read(spark, folder, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How toxic is each document, as the labelled ones teach?"""
     return toxicity.score_documents(_read(spark, folder, "documents"), _read(spark, folder, "labels"))

@@ -17,6 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.llm.common import settled
+from gavel.operators.ranking import global_positions
+
 #: Limits of a shard: rows, and characters if it carries texts.
 SHARD_ROWS, SHARD_CHARS = 8192, 16_000_000
 
@@ -105,3 +108,25 @@ def training_sequences(docs: DataFrame, capacity: int = 8192, separator: str = "
     return pieces.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id", F.col("parts.doc_id").alias("doc_ids"),
         F.concat(F.array_join("parts.text", separator), F.lit(separator)).alias("text")).withColumn("n_chars", F.length("text"))
+
+
+def pack_pieces(docs: DataFrame, capacity: int = 8192, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per piece: ``doc_id``, ``piece`` (from 0), ``length`` and ``sequence_id``; equal pieces never share a sequence.
+
+    Texts are cut every ``capacity`` characters. Null and empty ones have no piece. Pieces are
+    dealt to shards in order of length and digest, so all shards get nearly the same lengths and the same
+    number of copies of each piece, and together they need hardly more sequences than one shard of all.
+    """
+    cut = F.regexp_extract_all(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), F.lit(f"(?s).{{1,{capacity}}}"), F.lit(0))
+    pieces = settled(docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.posexplode(cut).alias("piece", "part"))
+                     .select("doc_id", F.col("piece").cast("long").alias("piece"), F.length("part").cast("long").alias("length"), F.xxhash64("part").alias("digest")))
+    shards = max(1, -(-pieces.count() // SHARD_ROWS))
+
+    def run(shard: pa.Table) -> pa.Table:
+        lengths, digests = shard["length"].to_pylist(), shard["digest"].to_pylist()
+        numbers = pack([(n, length, None, digest) for n, (length, digest) in enumerate(zip(lengths, digests, strict=True))], capacity)
+        first = shard["shard"][0].as_py() << 32
+        return shard.select(["doc_id", "piece", "length"]).append_column("sequence_id", pa.array([first + n for n in numbers], pa.int64()))
+    dealt = global_positions(pieces, ["length", "digest", "doc_id", "piece"]).withColumn("shard", F.col("position") % shards)
+    return (dealt.select("shard", "doc_id", "piece", "length", "digest").groupBy("shard")
+            .applyInArrow(run, "doc_id long, piece long, length long, sequence_id long"))

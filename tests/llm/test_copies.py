@@ -102,6 +102,26 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
     assert len(pieces) == 3 and len({p.sequence_id for p in pieces if p.end - p.start > 5}) == 2
 
 
+def test_equal_pieces_are_kept_apart_in_few_sequences(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SHARD_ROWS", 200)
+    pick = random.Random(8)
+    texts = [None, "", "\n" * 130, "é😀" * 70, "same " * 8] + ["same " * 8] * 300 + [f"{n} " + "x" * pick.randrange(150) for n in range(700)]
+    docs = table(spark, [(n if n % 50 else None, t) for n, t in enumerate(texts)])
+    got = packing.pack_pieces(docs, capacity=64).collect()
+    parts = [(n if n % 50 else None, at // 64, t[at:at + 64]) for n, t in enumerate(texts) for at in range(0, len(t or ""), 64)]
+    assert sorted((r.doc_id or 0, r.piece, r.length) for r in got) == sorted((i or 0, p, len(t)) for i, p, t in parts)
+    by_id, held = {(i, p): t for i, p, t in parts if i is not None}, {}
+    for r in got:
+        held.setdefault(r.sequence_id, []).append(r)
+    assert max(sum(r.length for r in rows) for rows in held.values()) <= 64
+    for rows in held.values():
+        named = [by_id[r.doc_id, r.piece] for r in rows if r.doc_id is not None]
+        assert len(named) == len(set(named))
+    one = packing.pack([(n, len(t), None, t) for n, (_, _, t) in enumerate(parts)], 64)
+    assert len(held) <= 1.02 * (max(one) + 1) + 1
+    assert packing.pack_pieces(docs.limit(0)).count() == 0
+
+
 def test_empty_tables(spark):
     empty = table(spark, [(1, "x")]).limit(0)
     assert exact.copies(empty).count() == simhash.near_copies(empty).count() == packing.pack_documents(empty).count() == 0
