@@ -30,7 +30,9 @@ def got(links):
     return {r.artist_id: r.closeness for r in closeness.museum_closeness(links).collect()}
 
 
-def test_closeness_equals_the_walk(spark):
+@pytest.mark.parametrize("few", [closeness.FEW, 0])
+def test_closeness_equals_the_walk(spark, monkeypatch, few):
+    monkeypatch.setattr(closeness, "FEW", few)
     pick = random.Random(3)
     links = {(f"A{pick.randrange(40)}", pick.choice(["MUSEUM-1", f"MUSEUM-{pick.randrange(5)}", f"C{pick.randrange(60)}"])): pick.randrange(1, 9) for _ in range(120)}
     # A long chain away from the museums, and artists that no museum leads to.
