@@ -109,6 +109,12 @@ def test_network_beats_mean_on_planted_signal(spark):
     assert fit.history and "val_mae" in fit.history[0]
 
 
+def test_tasks_without_replicas_add_nothing(spark):
+    row = "role string, s array<double>"
+    one = spark.createDataFrame([("train", [1.0, 2.0])], row).repartition(4)
+    assert [tuple(r) for r in one.mapInPandas(neural._add_up, row).collect()] == [("train", [1.0, 2.0])]
+
+
 def test_upsert_replaces_inserts_and_is_idempotent(spark, tmp_path):
     store = str(tmp_path / "snapshots")
     t0, t1 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
