@@ -115,6 +115,10 @@ def test_tasks_without_replicas_add_nothing(spark):
     assert [tuple(r) for r in one.mapInPandas(neural._add_up, row).collect()] == [("train", [1.0, 2.0])]
 
 
+def test_replicas_take_more_steps_on_larger_tables():
+    assert [neural.replicas(n * 4096, 4096) for n in (0, 1, 3, 4, 100, 10_000)] == [1, 1, 1, 2, 10, 100]
+
+
 def test_upsert_replaces_inserts_and_is_idempotent(spark, tmp_path):
     store = str(tmp_path / "snapshots")
     t0, t1 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
