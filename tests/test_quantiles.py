@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gavel.operators.quantiles import column_quantiles, grouped_quantiles
+from gavel.operators import quantiles
+from gavel.operators.quantiles import column_quantiles, columns_quantiles, grouped_quantiles
 from gavel.operators.ranking import next_in_chain
 
 
@@ -64,3 +65,16 @@ def test_a_value_most_rows_share_is_counted_not_moved(spark):
     want = rows.groupBy("k").agg(F.percentile("v", F.array(F.lit(0.5), F.lit(0.95))).alias("q"))
     got = {r["k"]: [r["q0"], r["q1"]] for r in grouped_quantiles(rows, ["k"], "v", [0.5, 0.95], hot_rows=50).collect()}
     assert got == {r["k"]: r["q"] for r in want.collect()}
+
+
+def test_many_columns_are_narrowed_down_without_a_sort_for_each(spark, monkeypatch):
+    pick = np.random.default_rng(3)
+    columns = {"even": pick.random(5000), "flag": (pick.random(5000) < 0.5) * 1.0, "steps": pick.integers(0, 40, 5000) * 0.1,
+               "gaps": np.where(pick.random(5000) < 0.4, np.nan, pick.normal(size=5000)), "none": np.full(5000, np.nan)}
+    rows = spark.createDataFrame([tuple(map(float, r)) for r in zip(*columns.values())], ", ".join(f"{c} double" for c in columns))
+    ps = [0.0, 0.01, 0.5, 0.99, 1.0]
+    monkeypatch.setattr(quantiles, "ACCURACY", 500)
+    monkeypatch.setattr(quantiles, "global_positions", lambda *_, **__: pytest.fail("sorted a column"))
+    got = columns_quantiles(rows, list(columns), ps, hot_rows=10)
+    assert got.pop() == [None] * len(ps)
+    assert np.allclose(got, [np.nanquantile(x, ps) for c, x in columns.items() if c != "none"], atol=1e-12)
